@@ -23,8 +23,10 @@ from talentlake.functions import json as J
 from talentlake.functions.time import instant
 from talentlake.schemas import SILVER_COLUMNS
 
-# Ordering key for "latest": the batch instant, unparseable stamps last.
-_EARLIEST = F.lit("0001-01-01 00:00:00").cast("timestamp")
+
+def _earliest() -> Column:
+    """Ordering floor for "latest": unparseable batch stamps sort last."""
+    return F.lit("0001-01-01 00:00:00").cast("timestamp")
 
 
 def fetched_instant(df: DataFrame, column: str = "fetched_at") -> Column:
@@ -39,7 +41,7 @@ def latest_per_key(df: DataFrame, key: str = "id", order: str = "fetched_at", ti
     otherwise arbitrarily.  Planned as a top-1 window, which Spark limits per
     key before the shuffle, so a hot key does not move all of its rows.
     """
-    ordering = [F.coalesce(instant(F.col(order)), _EARLIEST).desc()]
+    ordering = [F.coalesce(instant(F.col(order)), _earliest()).desc()]
     ordering += [F.col(c).desc_nulls_last() for c in (tie_break or [])]
     window = Window.partitionBy(key).orderBy(*ordering)
     return df.withColumn("_rn", F.row_number().over(window)).where(F.col("_rn") == 1).drop("_rn")

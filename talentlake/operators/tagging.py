@@ -23,7 +23,10 @@ from talentlake.functions.skills import key_skill_names, merge_skills
 from talentlake.functions.text import has_term, strip_html
 from talentlake.sources.dictionary import MAX_INLINE_TERMS, collect_terms
 
-_EMPTY = F.array().cast("array<string>")
+
+def _empty() -> Column:
+    """An empty list of skill names."""
+    return F.array().cast("array<string>")
 
 
 def clean_descriptions(silver: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -37,7 +40,7 @@ def inline_hits(text: Column, terms: list[tuple[int, str, str]]) -> Column:
     """Distinct dictionary terms found in ``text``, in dictionary order, as one
     generated expression per term."""
     if not terms:
-        return _EMPTY
+        return _empty()
     return F.array_compact(F.array(*[F.when(has_term(text, term, kind), F.lit(term)) for _, term, kind in terms]))
 
 
