@@ -34,15 +34,26 @@ def fetched_instant(df: DataFrame, column: str = "fetched_at") -> Column:
     return instant(F.col(column))
 
 
+# Rows of one id at the same latest instant that differ are resolved the same
+# way on every run: an active version (``archived`` false) wins, then the row
+# that sorts first on these columns, NULL last.
+TIE_BREAK = ["name", "employer", "salary", "experience", "employment_form", "area", "key_skills",
+             "description", "published_at", "alternate_url", "_query"]
+
+
 def latest_per_key(df: DataFrame, key: str = "id", order: str = "fetched_at", tie_break: list[str] | None = None) -> DataFrame:
     """The row with the latest ``order`` instant for each ``key``.
 
-    Ties at the latest instant are broken by ``tie_break`` columns when given,
-    otherwise arbitrarily.  Planned as a top-1 window, which Spark limits per
-    key before the shuffle, so a hot key does not move all of its rows.
+    Ties at the latest instant prefer an active row, then sort on
+    ``tie_break`` (default :data:`TIE_BREAK`, the columns present).  Planned
+    as a top-1 window, which Spark limits per key before the shuffle, so a
+    hot key does not move all of its rows.
     """
     ordering = [F.coalesce(instant(F.col(order)), _earliest()).desc()]
-    ordering += [F.col(c).desc_nulls_last() for c in (tie_break or [])]
+    if "archived" in df.columns:
+        ordering.append(F.col("archived").eqNullSafe(F.lit(False)).desc())
+    columns = TIE_BREAK if tie_break is None else tie_break
+    ordering += [F.col(c).asc_nulls_last() for c in columns if c in df.columns]
     window = Window.partitionBy(key).orderBy(*ordering)
     return df.withColumn("_rn", F.row_number().over(window)).where(F.col("_rn") == 1).drop("_rn")
 
