@@ -37,17 +37,18 @@ def shingles(words_col: str, width: int = 3) -> Column:
     """Distinct runs of ``width`` consecutive words of the word-list column
     ``words_col`` (joined by one space); empty when it has fewer words.
 
-    The word list must be a column of its own (not an inline expression),
-    so that the regular expression runs once per text rather than once per
+    The runs are built by zipping the list with its shifted copies, so the
+    lambdas see only list elements: even when Catalyst inlines the word
+    expression, it is evaluated ``width`` times per text, never once per
     word position.
     """
     w = F.col(words_col)
-    last = F.size(w) - width
-    runs = F.transform(
-        F.sequence(F.lit(0), F.greatest(last, F.lit(0))),
-        lambda i: F.concat_ws(" ", *[F.get(w, i + k) for k in range(width)]),
-    )
-    return F.when(last >= 0, F.array_distinct(runs)).otherwise(F.array().cast("array<string>"))
+    runs = w
+    for k in range(1, width):
+        shifted = F.slice(w, k + 1, F.greatest(F.size(w) - k, F.lit(1)))
+        runs = F.zip_with(runs, shifted, lambda x, y: F.concat(x, F.lit(" "), y))
+    complete = F.filter(runs, lambda r: r.isNotNull())
+    return F.when(F.size(w) >= width, F.array_distinct(complete)).otherwise(F.array().cast("array<string>"))
 
 
 # Slack for the floating-point forms of the filters: a filter may only err
