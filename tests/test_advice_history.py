@@ -102,7 +102,7 @@ def test_lifecycle_summarises_versions(spark, folder):
         assert pd.Timestamp(r["first_seen"]) == rows["_ts"].min()
         assert pd.Timestamp(r["last_seen"]) == rows["_ts"].max()
         assert r["versions"] == rows["_ts"].nunique()
-        archived = rows[rows["archived"].map(lambda v: v is True)]
+        archived = rows[rows["archived"].astype(object).map(lambda v: v is not None and bool(v))]
         if len(archived):
             assert pd.Timestamp(r["first_archived"]) == archived["_ts"].min()
         else:
