@@ -48,11 +48,12 @@ def read_envelope_files(spark: SparkSession, path: str, root: str | None = None)
         .json(path)
     )
     file_path = F.col("_metadata.file_path")
-    key = F.regexp_replace(file_path, "^.*?" + _quote_literal(base.split("://")[-1]), "")
+    key = F.regexp_replace(file_path, "^.*?" + literal_pattern(base.split("://")[-1]), "")
     return df.select(key.alias("object_key"), "fetched_at", F.coalesce("data", F.array().cast("array<string>")).alias("data"))
 
 
-def _quote_literal(text: str) -> str:
+def literal_pattern(text: str) -> str:
+    """A Java regular expression matching ``text`` literally."""
     return "\\Q" + text.replace("\\E", "\\E\\\\E\\Q") + "\\E"
 
 

@@ -29,7 +29,7 @@ from talentlake.plans.ingest import load_envelopes
 from talentlake.plans.layout import Layout
 from talentlake.schemas import ENVELOPE_SCHEMA
 from talentlake.sources import bronze as B
-from talentlake.sources.envelopes import _quote_literal, scan_envelopes
+from talentlake.sources.envelopes import literal_pattern, scan_envelopes
 from talentlake.streaming import sketches
 
 ENVELOPE_TABLE_SCHEMA = "object_key string, fetched_at string, data array<string>"
@@ -48,7 +48,7 @@ def envelope_stream(spark: SparkSession, landing: str, max_files_per_trigger: in
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     df = reader.json(landing)
     base = landing.rstrip("/") + "/"
-    key = F.regexp_replace(F.col("_metadata.file_path"), "^.*?" + _quote_literal(base.split("://")[-1]), "")
+    key = F.regexp_replace(F.col("_metadata.file_path"), "^.*?" + literal_pattern(base.split("://")[-1]), "")
     return df.select(key.alias("object_key"), "fetched_at",
                      F.coalesce("data", F.array().cast("array<string>")).alias("data"))
 
