@@ -126,6 +126,22 @@ def tag(silver: DataFrame, dictionary: DataFrame, keep: list[str] | None = None,
     return matched.select("vacancy_id", merge_skills(F.col("names"), F.col("hits")).alias("skills"), *keep, *parts)
 
 
+def retag_changed(previous: DataFrame, silver: DataFrame, changed: DataFrame, dictionary: DataFrame,
+                  keep: list[str] | None = None) -> DataFrame:
+    """Tags of ``silver`` built from an earlier tagging ``previous`` of it.
+
+    ``changed`` (``vacancy_id``) must name every vacancy whose silver row was
+    inserted, replaced or removed since ``previous`` was tagged with the same
+    dictionary.  Those rows are tagged anew; every other tag is carried over,
+    so the text matcher runs over the changed rows only.  ``changed`` is the
+    small side of both joins (a day's new ids), which adaptive execution
+    broadcasts once its size is measured.
+    """
+    fresh = tag(silver.join(changed, "vacancy_id", "left_semi"), dictionary, keep=keep)
+    kept = previous.join(changed, "vacancy_id", "left_anti")
+    return kept.unionByName(fresh.select(*previous.columns))
+
+
 def vacancy_skills(silver: DataFrame, dictionary: DataFrame, method: str = "auto") -> DataFrame:
     """The vacancy skills table: ``vacancy_id, skills``."""
     return tag(silver, dictionary, method=method).select("vacancy_id", "skills")

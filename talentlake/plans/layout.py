@@ -14,6 +14,7 @@ class Layout:
     * ``quarantine`` – landed records that could not be loaded
     * ``loaded_files`` – envelope files already loaded into bronze
     * ``silver`` / ``tags`` / ``tagged`` – versioned silver tables
+    * ``tag_state`` – the silver version and dictionary the tags were made from
     * ``gold`` – versioned marts, one folder each
     * ``quality`` – silver test results and failing values
     * ``checkpoints`` – streaming progress
@@ -52,6 +53,10 @@ class Layout:
     def tagged(self) -> str:
         return self._at("silver/tagged_vacancies")
 
+    @property
+    def tag_state(self) -> str:
+        return self._at("silver/_tag_state")
+
     @property
     def gold(self) -> str:
         return self._at("gold")

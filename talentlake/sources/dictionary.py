@@ -9,6 +9,9 @@ unrolled into matching expressions, and :func:`collect_terms` checks its size.
 
 from __future__ import annotations
 
+import hashlib
+import json
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -60,3 +63,9 @@ def collect_terms(dictionary: DataFrame, limit: int = MAX_DICTIONARY_TERMS) -> l
     if len(rows) > limit:
         raise ValueError(f"dictionary holds more than {limit} distinct terms")
     return [(r["term_no"], r["term"], r["kind"]) for r in rows if r["term"] is not None]
+
+
+def fingerprint(terms: list[tuple[int, str, str]]) -> str:
+    """A digest of the collected terms, their order and matching rule: equal
+    digests mean the dictionary tags every text the same way."""
+    return hashlib.sha256(json.dumps(terms, ensure_ascii=False).encode("utf-8")).hexdigest()

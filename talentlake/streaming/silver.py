@@ -105,9 +105,8 @@ class SilverStream:
 
     def _retag(self, silver: DataFrame, changed: DataFrame) -> None:
         previous = storage.read_latest(self.spark, self.layout.tagged)
-        fresh = tagging.tag(silver.join(changed, "vacancy_id", "left_semi"), self.dictionary, keep=TAGGED_ATTRIBUTES)
-        kept = previous.join(changed, "vacancy_id", "left_anti")
-        tagged = storage.replace_table(self.spark, kept.unionByName(fresh.select(*previous.columns)), self.layout.tagged)
+        retagged = tagging.retag_changed(previous, silver, changed, self.dictionary, keep=TAGGED_ATTRIBUTES)
+        tagged = storage.replace_table(self.spark, retagged, self.layout.tagged)
         storage.write_version(tagged.select("vacancy_id", "skills"), self.layout.tags)
         PM.write_mart(self.spark, M.skill_frequency(tagged), self.layout.gold, PM.FREQUENCY)
 
