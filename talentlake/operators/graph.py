@@ -7,9 +7,9 @@ Each step's node values are written as a reliable checkpoint in the
 session's checkpoint folder, which cuts the lineage: a lost executor costs
 at most one step.
 
-* :func:`connected_components` – minimum-label propagation: every node
-  takes the smallest label among itself and its neighbours until no label
-  changes.  Labels are node names, so a component's label is its smallest
+* :func:`connected_components` – minimum-label propagation with jumps:
+  every node takes the smallest label among itself and its neighbours, then
+  that label's own label, until no label changes.  Labels are node names, so a component's label is its smallest
   member.
 * :func:`pagerank` – power iteration of weighted PageRank, the score of
   nodes without edges spread evenly over all nodes, until the largest
@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from talentlake.config import checkpoint_dir
+
 
 def undirected(edges: DataFrame, *extra: str) -> DataFrame:
     """Each ``src, dst`` edge in both directions (plus ``extra`` columns)."""
@@ -29,24 +31,36 @@ def undirected(edges: DataFrame, *extra: str) -> DataFrame:
     return forward.unionByName(backward)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_steps: int = 100_000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, max_steps: int = 200) -> DataFrame:
     """``node, component, component_size`` for every node of ``nodes``
     (column ``node``); ``edges`` has ``src, dst`` between nodes.  The
-    component is its smallest node by code point."""
+    component is its smallest node by code point.  Labels jump: a node also
+    takes its label's own label, so steps grow with the logarithm of the
+    longest chain.  Raises an error if labels still change after
+    ``max_steps``."""
+    checkpoint_dir(nodes.sparkSession)
     links = undirected(edges.where(F.col("src") != F.col("dst"))).distinct().checkpoint(eager=True)
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint(eager=True)
     for _ in range(max_steps):
         offered = links.join(labels.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
             F.min("label").alias("_offer")
         )
-        updated = labels.join(offered.withColumnRenamed("dst", "node"), "node", "left").select(
+        nearer = labels.join(offered.withColumnRenamed("dst", "node"), "node", "left").select(
+            "node", "label", F.least("label", F.coalesce("_offer", "label")).alias("_nearer")
+        )
+        jumps = nearer.where(F.col("_nearer") < F.col("node")).select(
+            F.col("node").alias("_nearer"), F.col("_nearer").alias("_jump")
+        )
+        updated = nearer.join(jumps, "_nearer", "left").select(
             "node",
-            F.least("label", F.coalesce("_offer", "label")).alias("label"),
-            F.coalesce(F.col("_offer") < F.col("label"), F.lit(False)).alias("_changed"),
+            F.coalesce("_jump", "_nearer").alias("label"),
+            (F.coalesce("_jump", "_nearer") < F.col("label")).alias("_changed"),
         ).checkpoint(eager=True)
         labels = updated.select("node", "label")
-        if updated.where(F.col("_changed")).limit(1).count() == 0:
+        if updated.where(F.col("_changed")).isEmpty():
             break
+    else:
+        raise RuntimeError(f"components still change after {max_steps} steps")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "component_size")
 
@@ -56,6 +70,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     """``node, score`` of weighted PageRank; ``edges`` has ``src, dst,
     weight`` once per undirected pair (used in both directions).  Scores
     sum to 1."""
+    checkpoint_dir(nodes.sparkSession)
     both = undirected(edges.where(F.col("src") != F.col("dst")), "weight")
     out_weight = both.groupBy("src").agg(F.sum("weight").alias("_w"))
     transitions = both.join(out_weight, "src").select(
@@ -88,4 +103,6 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
         dangling_mass = stats["dangling_mass"] or 0.0
         if stats["change"] is None or stats["change"] < tolerance:
             break
+    else:
+        raise RuntimeError(f"scores still change after {max_steps} steps")
     return scores.select("node", "score")
