@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,8 @@ from talentlake.operators.graph import connected_components
 TOKENS = 64
 TREES = 16
 SMALL_NODE = 12
-DEEPEST = 24
+#: How much more comparing per member each further level allows: those that still meet there are likely alike.
+PATIENCE = 4
 
 _rng = np.random.default_rng(77)
 _FLIPS = _rng.integers(0, 2**32, TOKENS, dtype=np.uint32)
@@ -176,8 +178,8 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, trees: in
 
     rest = stored(_unconnected(nodes.where(F.col("size") > SMALL_NODE), labels), "large-nodes")
     pairs = None
-    for depth in range(2, DEEPEST + 1):
-        few = F.col("apart") <= F.col("size") * SMALL_NODE / 2 if depth < DEEPEST else F.lit(True)
+    for depth in count(2):
+        few = F.col("apart") <= F.col("size") * (SMALL_NODE / 2 * PATIENCE ** (depth - 2))
         ends = rest.where(few)
         a = ends.where("label != main").select("node", F.col("id").alias("a"), F.col("label").alias("label_a"))
         b = ends.select("node", F.col("id").alias("b"), F.col("label").alias("label_b"), "main")
