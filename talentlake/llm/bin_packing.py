@@ -11,7 +11,6 @@ length and looks their places up.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from array import array
 from bisect import bisect_left, bisect_right, insort
@@ -25,15 +24,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentlake.llm.tables import stored
+from talentlake.llm.text_arrays import Block, Substrings, text_blocks, word_bounds, word_hashes
 
 CAPACITY = 4096
 END_OF_TEXT = 1
 SHARDS = 64
 CACHED_WORDS = 1_000_000
-BLOCK_CHARS = 1 << 21
+BLOCK_BYTES = 1 << 21
 
-_STOP = re.compile(rb"(?<=[a-z])([.,])(?=\s)")
-_cache: dict[bytes, bytes] = {}
+_STOPS, _LETTERS = np.zeros((2, 256), bool)
+_STOPS[list(b".,")] = True
+_LETTERS[[*range(65, 91), *range(97, 123)]] = True
+_cache: dict[int, bytes] = {}
 
 
 @lru_cache(maxsize=1)
@@ -45,71 +47,69 @@ def _tokenizer(definition: str):
     return Tokenizer.from_str(definition)
 
 
-def _words(text: bytes) -> list[bytes]:
-    """Parts of a text that the tokenizer encodes alike alone and together, as few different ones as possible.
+def _token_ids(block: Block, definition: str) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of a block's texts in a row, and where each text's begin (one more at the end).
 
-    Lower case is what it reads anyway, but for its special tokens; a full stop or comma
-    between a letter and white space is a word of its own.
-    """
-    if b"<|" in text:
-        return text.split()
-    return _STOP.sub(rb" \1", text.lower()).split()
-
-
-def _token_bytes(texts: list[bytes], definition: str) -> Iterator[bytes]:
-    """Each text's token ids as little-endian unsigned 32-bit numbers.
-
-    The tokenizer never joins across white space, so words are encoded one by one and
-    remembered; the memory is emptied when it holds ``CACHED_WORDS``.
+    The tokenizer never joins across white space and reads lower case, but for its special tokens. So the
+    different words of a block are encoded one by one and remembered by hash, and a full stop or
+    comma after a letter is a word of its own. The memory is emptied when it holds ``CACHED_WORDS``.
     """
     tokenizer = _tokenizer(definition)
-    words = [_words(text) for text in texts]
-    used = set().union(*words)
-    new = list(used.difference(_cache))
+    data = block.data
+    starts, ends, _ = word_bounds(block)
+    stop = np.flatnonzero((ends - starts > 1) & _STOPS[data[ends - 1]])
+    stop = ends[stop[_LETTERS[data[ends[stop] - 2]]]] - 1
+    starts, ends = (np.sort(np.concatenate([x, stop]), kind="stable") for x in (starts, ends))
+    special = b"<|" in data.tobytes()
+    hashes = ~Substrings(block).between(starts, ends) if special else word_hashes(block, starts, ends)
+    found, at, word = np.unique(hashes, return_index=True, return_inverse=True)
+    keys = found.tolist()
+    new = [k for k, key in enumerate(keys) if key not in _cache]
     if len(_cache) + len(new) > CACHED_WORDS:
         _cache.clear()
-        new = list(used)
+        new = list(range(len(keys)))
     for k in range(0, len(new), 20_000):
         part = new[k : k + 20_000]
-        for word, code in zip(part, tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False), strict=True):
-            _cache[word] = array("I", code.ids).tobytes()
-    for doc in words:
-        yield b"".join(map(_cache.__getitem__, doc))
+        words = [data[starts[i] : ends[i]].tobytes().decode() for i in at[part]]
+        for i, code in zip(part, tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
+            _cache[keys[i]] = array("I", code.ids).tobytes()
+    codes = [_cache[key] for key in keys]
+    sizes = np.fromiter(map(len, codes), np.int32, len(codes)) // 4
+    before = np.cumsum(sizes) - sizes
+    size = sizes[word]
+    total = np.concatenate([[0], np.cumsum(size)])
+    place = np.repeat((before[word] - total[:-1]).astype(np.int32), size)
+    place += np.arange(total[-1], dtype=np.int32)
+    ids = np.frombuffer(b"".join(codes), "<u4").take(place)
+    return ids, total[np.searchsorted(starts, block.offsets)]
 
 
 def _pieces(definition: str, capacity: int, end_id: int, with_ids: bool):
-    end = np.array([end_id], "<u4").tobytes()
-    step = 4 * capacity
+    end = np.array([end_id], "<u4")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t or b"" for t in batch["text"].cast(pa.binary()).to_pylist()]
-            row = 0
-            while row < len(texts):
-                stop, size = row, 0
-                while stop < len(texts) and (stop == row or size + len(texts[stop]) <= BLOCK_CHARS):
-                    size += len(texts[stop])
-                    stop += 1
-                source, piece, start, length, crc, ids = [], [], [], [], [], []
-                for k, code in enumerate(_token_bytes(texts[row:stop], definition), row):
-                    code += end
-                    for i, a in enumerate(range(0, len(code), step)):
-                        part = code[a : a + step]
-                        source.append(k)
+            for block in text_blocks(batch["text"], BLOCK_BYTES):
+                row, piece, start, length, crc, ids = [], [], [], [], [], []
+                tokens, first = _token_ids(block, definition)
+                for k in range(len(block)):
+                    text = np.concatenate([tokens[first[k] : first[k + 1]], end])
+                    for i, a in enumerate(range(0, len(text), capacity)):
+                        part = text[a : a + capacity]
+                        row.append(k + block.first_row)
                         piece.append(i)
-                        start.append(a // 4)
-                        length.append(len(part) // 4)
+                        start.append(a)
+                        length.append(len(part))
                         crc.append(zlib.crc32(part))
                         if with_ids:
-                            ids.append(np.frombuffer(part, "<i4"))
-                columns = [batch["doc_id"].take(pa.array(source)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
+                            ids.append(part.astype(np.int32))
+                columns = [batch["doc_id"].take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
                            pa.array(length, pa.int64()), pa.array(crc, pa.int64())]
                 names = ["doc_id", "piece", "start", "length", "ids_crc32"]
                 if with_ids:
                     columns.append(pa.array(ids, pa.list_(pa.int32())))
                     names.append("ids")
                 yield pa.RecordBatch.from_arrays(columns, names)
-                row = stop
 
     return cut
 
