@@ -5,15 +5,15 @@ then branches the representatives: a node picks, by its own path, one or two of
 minwise tokens (1 / similarity on average), and those that agree on one meet in its child.
 Pairs in small nodes are compared exhaustively. A large node is first tied to one of its
 members, which joins dense groups with few comparisons; only large nodes that still hold
-unconnected documents branch on. Sketches rule out unlikely pairs and every link is confirmed
-on the full sets.
+unconnected documents branch on. What doesn't come apart within a few levels is much alike and is compared
+exhaustively, in blocks of rows. Sketches rule out unlikely pairs and every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import count
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +27,8 @@ from talentlake.operators.graph import connected_components
 TOKENS = 64
 TREES = 16
 SMALL_NODE = 12
-#: How much more comparing per member each further level allows: those that still meet there are likely alike.
-PATIENCE = 4
+LEVELS = 4
+BLOCK_ROWS = 256
 
 _rng = np.random.default_rng(77)
 _FLIPS = _rng.integers(0, 2**32, TOKENS, dtype=np.uint32)
@@ -103,6 +103,35 @@ def _alike(least: float):
     return alike
 
 
+def _linking(percent: int):
+    """Links between documents of different labels in one block of a node, or between two of its blocks; one per document and label."""
+
+    def link(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        labels = table["label"].combine_chunks().dictionary_encode().indices.to_numpy()
+        block, sets = table["block"].to_numpy(), table["shingles"].combine_chunks()
+        sizes = np.diff(sets.offsets.to_numpy())
+        _, place = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        order = np.argsort(place, kind="stable")
+        place, owner = place[order], owner[order]
+        both = np.zeros((len(sizes), len(sizes)), np.float32)
+        for first in range(0, int(place[-1]) + 1 if len(place) else 0, 8192):
+            some = slice(*np.searchsorted(place, (first, first + 8192)))
+            has = np.zeros((len(sizes), 8192), np.float32)
+            has[owner[some], place[some] - first] = 1
+            both += has @ has.T
+        alike = 100 * both >= percent * (sizes[:, None] + sizes - both)
+        alike &= labels[:, None] != labels
+        if block.min() != block.max():
+            alike &= block[:, None] != block
+        a, b = np.nonzero(np.triu(alike))
+        _, once = np.unique(a * (len(sizes) + 1) + labels[b], return_index=True)
+        return pa.table({"src": table["id"].take(pa.array(a[once])), "dst": table["id"].take(pa.array(b[once]))})
+
+    return link
+
+
 class _Join:
     """The state of one join: documents, sketches of the representatives, and the threshold."""
 
@@ -117,6 +146,23 @@ class _Join:
         sizes = below.groupBy("node").agg(F.count("id").alias("size"), F.min("id").alias("pivot")).where("size > 1")
         return below.join(sizes, "node")
 
+    def sets(self, ids: DataFrame) -> DataFrame:
+        """``id, shingles``: the full sets of the documents in ``ids``."""
+        texts = self.docs.select("doc_id", "text").join(ids.distinct().withColumnRenamed("id", "doc_id"), "doc_id", "left_semi")
+        return stored(texts.mapInArrow(_sets(self.width), f"id {self.kind}, shingles array<long>").dropDuplicates(["id"]), "shingle-sets")
+
+    def links_within(self, nodes: DataFrame) -> DataFrame:
+        """Links between documents of different labels in the same node (``node, size, id, label``), every two of them compared on full sets."""
+        blocks = F.ceil(F.col("size") / BLOCK_ROWS)
+        other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        rows = (
+            nodes.select("node", "id", "label", blocks.cast("int").alias("blocks"))
+            .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")).withColumn("other", other)
+            .select("node", "id", "label", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        )
+        found = rows.join(self.sets(nodes.select("id")), "id").groupBy("node", "low", "high").applyInArrow(_linking(self.percent), f"src {self.kind}, dst {self.kind}")
+        return stored(found, "links")
+
     def links(self, pairs: DataFrame) -> DataFrame:
         """Those of the pairs ``a, b`` whose full sets are similar enough, as ``src, dst``."""
         share = self.percent / 100
@@ -124,9 +170,7 @@ class _Join:
         of = lambda side: self.sketches.select(F.col("id").alias(side), F.col("sketch").alias(f"sketch_{side}"))
         likely = stored(pairs.distinct().join(of("a"), "a").join(of("b"), "b").select("a", "b", "sketch_a", "sketch_b")
                         .mapInArrow(_alike(least), f"a {self.kind}, b {self.kind}"), "likely-pairs")
-        ids = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
-        texts = self.docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
-        sets = stored(texts.mapInArrow(_sets(self.width), f"id {self.kind}, shingles array<long>").dropDuplicates(["id"]), "shingle-sets")
+        sets = self.sets(likely.select(F.col("a").alias("id")).union(likely.select("b")))
         of = lambda side: sets.select(F.col("id").alias(side), F.col("shingles").alias(f"set_{side}"))
         both = F.size(F.array_intersect("set_a", "set_b"))
         whole = F.size("set_a") + F.size("set_b") - F.col("both")
@@ -177,19 +221,15 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, trees: in
     labels = join.labels(links)
 
     rest = stored(_unconnected(nodes.where(F.col("size") > SMALL_NODE), labels), "large-nodes")
-    pairs = None
-    for depth in count(2):
-        few = F.col("apart") <= F.col("size") * (SMALL_NODE / 2 * PATIENCE ** (depth - 2))
+    few = F.col("apart") <= F.col("size") * SMALL_NODE / 2
+    pairs = []
+    for _ in range(2, LEVELS + 1):
         ends = rest.where(few)
         a = ends.where("label != main").select("node", F.col("id").alias("a"), F.col("label").alias("label_a"))
         b = ends.select("node", F.col("id").alias("b"), F.col("label").alias("label_b"), "main")
-        met = a.join(b, "node").where("label_a != label_b and (label_b = main or a < b)").select("a", "b")
-        pairs = met if pairs is None else pairs.union(met)
-        wide = rest.where(~few)
-        if wide.isEmpty():
-            break
-        rest = stored(_unconnected(join.branch(wide.join(sketches, "id")), labels), "large-nodes")
-    more = join.links(pairs)
+        pairs.append(a.join(b, "node").where("label_a != label_b and (label_b = main or a < b)").select("a", "b"))
+        rest = stored(_unconnected(join.branch(rest.where(~few).join(sketches, "id")), labels), "large-nodes")
+    more = join.links(reduce(DataFrame.union, pairs)).union(join.links_within(rest))
     if not more.isEmpty():
         labels = join.labels(links.union(more))
 
