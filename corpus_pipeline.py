@@ -18,7 +18,7 @@ from talentlake.sources.tables import read_table
 def with_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose text has a language; those without any letter go. A missing ``lang`` is filled in."""
     network = language_id.fit_languages(docs)
-    known = language_id.identify_languages(docs, network).where("lang_pred != 'und'").dropDuplicates(["doc_id"])
+    known = stored(language_id.identify_languages(docs, network), "languages").where("lang_pred != 'und'").dropDuplicates(["doc_id"])
     named = docs.join(known.select("doc_id", "lang_pred"), "doc_id")
     return named.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 

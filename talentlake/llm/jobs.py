@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from talentlake.config import fresh_workspace
 from talentlake.llm import bin_packing, blob_ledger, chosen_path, content_sort, html_layout, language_id, mixing, quality_model, window_model
-from talentlake.llm.tables import held_out
+from talentlake.llm.tables import held_out, stored
 from talentlake.sources.tables import read_table
 
 GOOD_QUALITY = 0.3
@@ -65,7 +65,7 @@ def predict_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learnt from those that are not held out."""
     docs = read_table(spark, folder, "documents")
     network = language_id.fit_languages(docs.where(~held_out()))
-    return language_id.identify_languages(docs, network).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+    return stored(language_id.identify_languages(docs, network), "languages").select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
 def mix_domains(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,8 +22,8 @@ from talentlake.llm.text_arrays import text_blocks, word_bounds
 
 BUCKETS = 2048
 SAMPLE_PER_DOMAIN = 1500
-TOLERANCE = 1e-4
-MOST_STEPS = 60
+TOLERANCE = 1e-3
+MOST_STEPS = 25
 
 
 def _features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -108,7 +108,8 @@ def fit_rates(members: DataFrame, targets: np.ndarray, least: float = 0.0) -> Co
     """Rates of ``least`` or more whose expected tokens per domain are nearest to ``targets``, as an expression over ``posterior``.
 
     Distances are weighted by the inverse of the domains' shared tokens, for which a full step is the
-    right length. Ends when all domains are within ``TOLERANCE`` of their targets' sum, or no step helps any more.
+    right length. Ends when all domains are within ``TOLERANCE`` of the targets' sum, when a step brings less than that share
+    of the distance, or after ``MOST_STEPS``.
     """
     k = len(targets)
     p = [F.col("posterior")[i] for i in range(k)]
@@ -120,7 +121,7 @@ def fit_rates(members: DataFrame, targets: np.ndarray, least: float = 0.0) -> Co
         used = members.select("posterior", (F.col("tokens") * _rate(steps, least)).alias("used"))
         off = np.array(used.agg(*[F.coalesce(F.sum(F.col("used") * p[i]), F.lit(0.0)) for i in range(k)]).first(), float) - targets
         distance = off @ inverse @ off
-        if np.abs(off).max() <= TOLERANCE * targets.sum() or distance >= last * (1 - 1e-6):
+        if np.abs(off).max() <= TOLERANCE * targets.sum() or distance >= last * (1 - TOLERANCE):
             break
         last = distance
         steps.append(inverse @ off)

@@ -8,14 +8,25 @@ from pyspark.sql import functions as F
 from talentlake.config import fresh_workspace
 
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_ROWS = 1000
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared work folder and read it back.
 
     This cuts the lineage: later steps survive lost executors without computing
-    ``df`` again.
+    ``df`` again. While it is written, Python gets at most ``BATCH_ROWS`` rows at once, since
+    texts are long and every batch is held in memory several times.
     """
+    conf = df.sparkSession.conf
     path = fresh_workspace(df.sparkSession, label)
-    df.write.parquet(path)
+    rows = conf.get(BATCH_SETTING)
+    conf.set(BATCH_SETTING, str(BATCH_ROWS))
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(BATCH_SETTING, rows)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
