@@ -25,6 +25,7 @@ from talentlake.llm.text_arrays import text_blocks, word_bounds, word_hashes
 CLASSES = 256
 ENDINGS = 64
 OWN_CLASS = CLASSES - ENDINGS - 1  # class 0 stands for the text's border
+GROUP = 16
 UNITS = 32
 SIDES = (-2, -1, 1, 2)
 WORD_SHARE = 5e-6
@@ -104,10 +105,36 @@ def count_words(docs: DataFrame, share: float = WORD_SHARE) -> Vocabulary:
     return Vocabulary(words[order], classes[order], inner[order], np.log((mass - known + 1) / (mass + 1)), np.log(letters / letters.sum()))
 
 
+def _softmax(h: np.ndarray, weights: np.ndarray, base: np.ndarray, wanted: np.ndarray, rate: float) -> tuple[np.ndarray, np.ndarray | None]:
+    """Log-probabilities of the ``wanted`` outputs; with a ``rate``, also a gradient step and what it passes back to ``h``."""
+    rows = np.arange(len(h))
+    logits = h @ weights
+    logits += base
+    own = logits[rows, wanted]
+    np.exp(logits, out=logits)
+    total = logits.sum(1)
+    found = own - np.log(total)
+    if not rate:
+        return found, None
+    logits /= total[:, None]
+    logits[rows, wanted] -= 1
+    logits *= rate
+    back = logits @ weights.T
+    weights -= h.T @ logits
+    base -= logits.sum(0)
+    np.clip(weights, -2, 2, out=weights)
+    np.clip(base, -12, 12, out=base)
+    return found, back
+
+
 class WindowNetwork:
-    """Weights of the network: a table of hidden inputs for each side's class, and the output layer."""
+    """Weights of the network: a table of hidden inputs for each side's class, and two output layers.
+
+    The first gives the class's group of ``GROUP`` neighbouring classes, the second the class within it.
+    """
 
-    shapes = {"sides": (len(SIDES), CLASSES, UNITS), "hidden": (UNITS,), "out": (UNITS, CLASSES), "base": (CLASSES,)}
+    shapes = {"sides": (len(SIDES), CLASSES, UNITS), "hidden": (UNITS,), "groups": (UNITS, CLASSES // GROUP), "group_base": (CLASSES // GROUP,),
+              "out": (CLASSES // GROUP, UNITS, GROUP), "base": (CLASSES // GROUP, GROUP)}
 
     def __init__(self, weights: np.ndarray | None = None):
         sizes = [math.prod(s) for s in self.shapes.values()]
@@ -115,45 +142,49 @@ class WindowNetwork:
             weights = np.random.default_rng(11).standard_normal(sum(sizes)).astype(np.float32) * 0.1
         self.weights = weights
         parts = np.split(self.weights, np.cumsum(sizes)[:-1])
-        self.sides, self.hidden, self.out, self.base = (p.reshape(s) for p, s in zip(parts, self.shapes.values(), strict=True))
+        for (name, shape), part in zip(self.shapes.items(), parts, strict=True):
+            setattr(self, name, part.reshape(shape))
+
+    def pass_over(self, classes: np.ndarray, at: np.ndarray, rate: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """The positions ``at`` in order of their classes, and the log-probability of each class given those around it.
 
-    def predict(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hidden units, unscaled class probabilities and their logarithmic scale, for rows of surrounding classes."""
+        With a ``rate``, this is also one gradient step.
+        """
+        at = at[np.argsort(classes[at], kind="stable")]
+        around = [classes[at + s] for s in SIDES]
         h = self.sides[0].take(around[0], axis=0)
-        for table, classes in zip(self.sides[1:], around[1:], strict=True):
-            h += table.take(classes, axis=0)
+        for table, side in zip(self.sides[1:], around[1:], strict=True):
+            h += table.take(side, axis=0)
         h += self.hidden
         np.tanh(h, out=h)
-        logits = h @ self.out
-        logits += self.base
-        return h, logits, np.log(np.exp(logits).sum(1))
+        group, inner = np.divmod(classes[at], GROUP)
+        found, back = _softmax(h, self.groups, self.group_base, group, rate)
+        edges = np.searchsorted(group, np.arange(CLASSES // GROUP + 1))
+        for g, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
+            if a < b:
+                own, more = _softmax(h[a:b], self.out[g], self.base[g], inner[a:b], rate)
+                found[a:b] += own
+                if rate:
+                    back[a:b] += more
+        if rate:
+            back *= 1 - h * h
+            self.hidden -= back.sum(0)
+            for table, side in zip(self.sides, around, strict=True):
+                np.subtract.at(table, side, back)
+        return at, found
 
     def log_probabilities(self, classes: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Log-probability of the class at each position ``at``, given the classes around it."""
-        found = np.empty(len(at))
-        for k in range(0, len(at), 2048):
-            some = at[k : k + 2048]
-            _, logits, scale = self.predict(np.stack([classes[some + s] for s in SIDES]))
-            found[k : k + 2048] = logits[np.arange(len(some)), classes[some]] - scale
-        return found
+        """Log-probabilities of the classes at the ascending positions ``at``."""
+        scores = np.zeros(len(classes))
+        for k in range(0, len(at), 8192):
+            where, found = self.pass_over(classes, at[k : k + 8192])
+            scores[where] = found
+        return scores[at]
 
     def train(self, classes: np.ndarray, at: np.ndarray, rate: float) -> None:
         """One pass of gradient steps over the positions ``at``."""
         for k in range(0, len(at), BATCH):
-            some = at[k : k + BATCH]
-            around = np.stack([classes[some + s] for s in SIDES])
-            h, logits, scale = self.predict(around)
-            p = np.exp(logits - scale[:, None])
-            p[np.arange(len(some)), classes[some]] -= 1
-            p *= rate / BATCH
-            back = (p @ self.out.T) * (1 - h * h)
-            self.out -= h.T @ p
-            self.base -= p.sum(0)
-            self.hidden -= back.sum(0)
-            for table, side in zip(self.sides, around, strict=True):
-                np.subtract.at(table, side, back)
-            np.clip(self.out, -2, 2, out=self.out)
-            np.clip(self.base, -12, 12, out=self.base)
+            self.pass_over(classes, at[k : k + BATCH], rate / BATCH)
 
 
 def _bordered(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
