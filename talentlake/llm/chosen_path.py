@@ -28,7 +28,7 @@ TOKENS = 64
 TREES = 16
 SMALL_NODE = 12
 LEVELS = 4
-BLOCK_ROWS = 256
+BLOCK_ROWS = 768
 
 _rng = np.random.default_rng(77)
 _FLIPS = _rng.integers(0, 2**32, TOKENS, dtype=np.uint32)
@@ -116,9 +116,9 @@ def _linking(percent: int):
         order = np.argsort(place, kind="stable")
         place, owner = place[order], owner[order]
         both = np.zeros((len(sizes), len(sizes)), np.float32)
-        for first in range(0, int(place[-1]) + 1 if len(place) else 0, 8192):
-            some = slice(*np.searchsorted(place, (first, first + 8192)))
-            has = np.zeros((len(sizes), 8192), np.float32)
+        for first in range(0, int(place[-1]) + 1 if len(place) else 0, 2048):
+            some = slice(*np.searchsorted(place, (first, first + 2048)))
+            has = np.zeros((len(sizes), 2048), np.float32)
             has[owner[some], place[some] - first] = 1
             both += has @ has.T
         alike = 100 * both >= percent * (sizes[:, None] + sizes - both)
