@@ -65,9 +65,9 @@ def fit_domains(labelled: DataFrame, sample: int = SAMPLE_PER_DOMAIN) -> DomainM
     chosen = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) <= share[F.col("domain")] * 1_000_003)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x, _ = _features(batch["text"])
-            yield pa.RecordBatch.from_arrays([batch["domain"], batch["doc_id"].cast(pa.string()), pa.array([r.astype(np.float16).tobytes() for r in x], pa.binary())], ["domain", "id", "x"])
+        for part in (batch.slice(k, 500) for batch in batches for k in range(0, len(batch), 500)):
+            x, _ = _features(part["text"])
+            yield pa.RecordBatch.from_arrays([part["domain"], part["doc_id"].cast(pa.string()), pa.array([r.astype(np.float16).tobytes() for r in x], pa.binary())], ["domain", "id", "x"])
 
     data = chosen.select("doc_id", "domain", "text").mapInArrow(describe, "domain string, id string, x binary").toPandas().sort_values(["id", "domain"])
     domains = sorted(counts)
