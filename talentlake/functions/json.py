@@ -17,8 +17,16 @@ _NUMBER_TYPE = "decimal(38,18)"
 
 
 def parse(text: Column) -> Column:
-    """Parse JSON text into a variant; NULL for NULL or unparseable text."""
-    return F.try_parse_json(text)
+    """Parse JSON text into a variant; NULL for NULL or unparseable text.
+
+    The parser stops after the first value, so the text is read as the first of
+    two elements of an array: anything that follows its value moves or
+    breaks the second one, the text's digest.
+    """
+    mark = F.md5(text.cast("binary"))
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    whole = (F.try_variant_get(pair, "$[1]", "string") == mark) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def json_type(value: Column) -> Column:

@@ -19,10 +19,6 @@ from pyspark.sql import functions as F
 from talentlake.functions.numeric import pct
 from talentlake.functions.time import instant, week_start_utc
 
-# A side of a join is broadcast only when its row count is known to be below
-# this bound; otherwise the planner's shuffle join is used.
-BROADCAST_ROW_LIMIT = 200_000
-
 
 def explode_skills(tagged: DataFrame, *keep: str) -> DataFrame:
     """One ``(vacancy_id, *keep, skill)`` row per list element; an empty list
@@ -143,7 +139,7 @@ def skill_demand_by_employment(tagged: DataFrame) -> DataFrame:
 
 def normalize_query(query):
     """Search text trimmed of white space at both ends and lower-cased."""
-    return F.lower(F.trim(query))
+    return F.lower(F.regexp_replace(query, r"(?U)^\s+|\s+$", ""))
 
 
 def skill_demand_by_search_query(tagged: DataFrame) -> DataFrame:

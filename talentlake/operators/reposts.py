@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from talentlake.config import checkpoint_dir
 from talentlake.operators.graph import connected_components
 
 WORD = r"[\p{L}\p{N}]+"
@@ -64,6 +65,7 @@ def repost_links(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``src, dst`` links between vacancy ids of ``docs`` (``vacancy_id,
     employer_name, shingles``) of the same non-NULL employer whose shingle
     sets reach ``threshold`` Jaccard similarity."""
+    checkpoint_dir(docs.sparkSession)
     usable = docs.where(F.col("employer_name").isNotNull() & (F.size("shingles") > 0)).select(
         "vacancy_id", "employer_name", F.array_sort("shingles").alias("set")
     ).checkpoint(eager=True)

@@ -4,24 +4,21 @@ Each vacancy's skills are its structured key skills (lower-cased, not limited
 to the dictionary) followed by the dictionary terms found in its cleaned
 description, keeping the first occurrence of each string.
 
-Matching stays inside Spark's generated code: the dictionary (small, checked)
-is unrolled into one ``when(match, term)`` per distinct term over a cleaned
-text column computed once.  Above ``MAX_INLINE_TERMS`` terms, a vectorised
-Aho-Corasick scan over Arrow batches finds every term in one pass per text.
+The dictionary is one constant array, filtered by what a cleaned text column,
+computed once, contains; the plan is the same for every dictionary size.
 Tagging is a narrow, per-row projection: no shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talentlake.functions.skills import key_skill_names, merge_skills
-from talentlake.functions.text import has_term, strip_html
-from talentlake.sources.dictionary import MAX_INLINE_TERMS, collect_terms
+from talentlake.functions.text import strip_html, word_pattern
+from talentlake.sources.dictionary import collect_terms
 
 
 def _empty() -> Column:
@@ -36,68 +33,23 @@ def clean_descriptions(silver: DataFrame, keep: list[str] | None = None) -> Data
     return silver.select(*cols, strip_html(F.col("description")).alias("clean_text"))
 
 
-def inline_hits(text: Column, terms: list[tuple[int, str, str]]) -> Column:
-    """Distinct dictionary terms found in ``text``, in dictionary order, as one
-    generated expression per term."""
+def term_hits(text: Column, terms: list[tuple[int, str, str]]) -> Column:
+    """Distinct dictionary terms found in ``text``, in dictionary order."""
     if not terms:
         return _empty()
-    return F.array_compact(F.array(*[F.when(has_term(text, term, kind), F.lit(term)) for _, term, kind in terms]))
-
-
-def _is_word_char(ch: str) -> bool:
-    return ch.isalnum() or ch == "_"
-
-
-def automaton_hits(text: Column, terms: list[tuple[int, str, str]]) -> Column:
-    """Same result as :func:`inline_hits`, found by one Aho-Corasick pass per
-    text in a vectorised UDF; suited to dictionaries of many thousands of
-    terms."""
-    ordered = [(term, kind) for _, term, kind in terms]
-
-    @F.pandas_udf("array<string>")
-    def find(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        import ahocorasick
-
-        machine = ahocorasick.Automaton()
-        for index, (term, kind) in enumerate(ordered):
-            if term:
-                machine.add_word(term, (index, len(term), kind == "word"))
-        machine.make_automaton()
-        for batch in texts:
-            out = []
-            for value in batch:
-                found: set[int] = set()
-                if value:
-                    for end, (index, length, whole_word) in machine.iter(value):
-                        if index in found:
-                            continue
-                        if whole_word:
-                            start = end - length + 1
-                            if start > 0 and _is_word_char(value[start - 1]):
-                                continue
-                            if end + 1 < len(value) and _is_word_char(value[end + 1]):
-                                continue
-                        found.add(index)
-                out.append([ordered[i][0] for i in sorted(found)])
-            yield pd.Series(out)
-
-    return find(text)
-
-
-def term_hits(text: Column, terms: list[tuple[int, str, str]], method: str = "auto") -> Column:
-    """Dictionary hits of ``text``; ``method`` is ``'inline'``, ``'automaton'``
-    or ``'auto'`` (inline up to ``MAX_INLINE_TERMS`` terms)."""
-    if method == "auto":
-        method = "inline" if len(terms) <= MAX_INLINE_TERMS else "automaton"
-    return inline_hits(text, terms) if method == "inline" else automaton_hits(text, terms)
-
-
-def description_hits(silver: DataFrame, dictionary: DataFrame, method: str = "auto") -> DataFrame:
+    rules = [{"term": term, "pattern": word_pattern(term) if kind == "word" else None} for _, term, kind in terms]
+    dictionary = F.from_json(F.lit(json.dumps(rules)), "array<struct<term:string,pattern:string>>")
+    found = F.filter(dictionary, lambda rule: F.when(rule["pattern"].isNull(), F.contains(text, rule["term"]))
+                     .otherwise(F.rlike(text, rule["pattern"])))
+    return F.transform(found, lambda rule: rule["term"])
+
+
+def description_hits(silver: DataFrame, dictionary: DataFrame) -> DataFrame:
     """``vacancy_id, hits``: distinct terms found in the cleaned description,
     in dictionary order; never NULL."""
     terms = collect_terms(dictionary)
     cleaned = clean_descriptions(silver)
-    return cleaned.select("vacancy_id", term_hits(F.col("clean_text"), terms, method).alias("hits"))
+    return cleaned.select("vacancy_id", term_hits(F.col("clean_text"), terms).alias("hits"))
 
 
 def structured_names(silver: DataFrame) -> DataFrame:
@@ -106,7 +58,7 @@ def structured_names(silver: DataFrame) -> DataFrame:
     return silver.select("vacancy_id", key_skill_names(F.col("key_skills")).alias("names"))
 
 
-def tag(silver: DataFrame, dictionary: DataFrame, keep: list[str] | None = None, method: str = "auto",
+def tag(silver: DataFrame, dictionary: DataFrame, keep: list[str] | None = None,
         with_parts: bool = False) -> DataFrame:
     """``vacancy_id, skills`` for every silver vacancy (plus ``keep`` columns,
     and ``names``/``hits`` when ``with_parts``).
@@ -121,7 +73,7 @@ def tag(silver: DataFrame, dictionary: DataFrame, keep: list[str] | None = None,
         key_skill_names(F.col("key_skills")).alias("names"),
         strip_html(F.col("description")).alias("clean_text"),
     )
-    matched = staged.select("vacancy_id", *keep, "names", term_hits(F.col("clean_text"), terms, method).alias("hits"))
+    matched = staged.select("vacancy_id", *keep, "names", term_hits(F.col("clean_text"), terms).alias("hits"))
     parts = ["names", "hits"] if with_parts else []
     return matched.select("vacancy_id", merge_skills(F.col("names"), F.col("hits")).alias("skills"), *keep, *parts)
 
@@ -142,9 +94,9 @@ def retag_changed(previous: DataFrame, silver: DataFrame, changed: DataFrame, di
     return kept.unionByName(fresh.select(*previous.columns))
 
 
-def vacancy_skills(silver: DataFrame, dictionary: DataFrame, method: str = "auto") -> DataFrame:
+def vacancy_skills(silver: DataFrame, dictionary: DataFrame) -> DataFrame:
     """The vacancy skills table: ``vacancy_id, skills``."""
-    return tag(silver, dictionary, method=method).select("vacancy_id", "skills")
+    return tag(silver, dictionary).select("vacancy_id", "skills")
 
 
 def long_view(tags: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 The views are session temporary views over DataFrames, so SQL can read them
 by name but cannot insert into or overwrite them.  Ad-hoc statements go
-through :func:`ad_hoc`, which caps the rows a statement returns.
+through :func:`ad_hoc`, which accepts queries only and caps the rows they return.
 """
 
 from __future__ import annotations
@@ -37,8 +37,13 @@ def register_views(spark: SparkSession, silver: DataFrame, tags: DataFrame, mart
 
 
 def ad_hoc(spark: SparkSession, statement: str, max_rows: int = AD_HOC_ROWS) -> DataFrame:
-    """Run a read-only statement over the views, returning at most ``max_rows`` rows."""
-    return spark.sql(statement).limit(max_rows)
+    """Run a query over the views, returning at most ``max_rows`` rows.
+
+    The statement is read as a subquery, where Spark's grammar has no place for commands, so one that
+    would change anything is a parse error.
+    """
+    query = statement.strip().rstrip(";")
+    return spark.sql(f"SELECT * FROM (\n{query}\n)").limit(max_rows)
 
 
 def register_analytics_views(spark: SparkSession, folder: str) -> DataFrame:

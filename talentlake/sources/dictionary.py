@@ -3,8 +3,8 @@
 Rows are ``(term_no, skill_name, category)``; ``term_no`` sets the match
 order.  Terms are lower-cased without trimming.  A term that repeats after
 lower-casing keeps its first position.  The dictionary is small (tens to a
-few thousand terms): it is the only table whose rows reach the driver, to be
-unrolled into matching expressions, and :func:`collect_terms` checks its size.
+few thousand terms): it is the only table whose rows reach the driver, where
+they become a constant of the matching expression.
 """
 
 from __future__ import annotations
@@ -17,12 +17,6 @@ from pyspark.sql import functions as F
 
 from talentlake.functions.text import WORD_TERM_MAX_CHARS, normalize_skill, term_kind
 
-# Largest dictionary unrolled into one expression per term; above it, matching
-# switches to a broadcast Aho-Corasick automaton (see operators.tagging).
-MAX_INLINE_TERMS = 512
-# Largest dictionary accepted at all by the driver-side term collection.
-MAX_DICTIONARY_TERMS = 200_000
-
 
 def load_dictionary(terms: DataFrame, word_max_chars: int = WORD_TERM_MAX_CHARS) -> DataFrame:
     """``term_no, term, category, kind, first`` in ``term_no`` order.
@@ -57,11 +51,9 @@ def distinct_terms(dictionary: DataFrame) -> DataFrame:
     return dictionary.where(F.col("first")).select("term_no", "term", "kind")
 
 
-def collect_terms(dictionary: DataFrame, limit: int = MAX_DICTIONARY_TERMS) -> list[tuple[int, str, str]]:
-    """Distinct ``(term_no, term, kind)`` in match order, checked against ``limit``."""
-    rows = distinct_terms(dictionary).orderBy("term_no").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"dictionary holds more than {limit} distinct terms")
+def collect_terms(dictionary: DataFrame) -> list[tuple[int, str, str]]:
+    """Distinct ``(term_no, term, kind)`` in match order."""
+    rows = distinct_terms(dictionary).orderBy("term_no").collect()
     return [(r["term_no"], r["term"], r["kind"]) for r in rows if r["term"] is not None]
 
 
