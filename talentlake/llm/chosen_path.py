@@ -136,7 +136,7 @@ class _Join:
     """The state of one join: documents, sketches of the representatives, and the threshold."""
 
     def __init__(self, docs: DataFrame, sketches: DataFrame, width: int, percent: int):
-        self.docs, self.sketches, self.width, self.percent = docs, sketches, width, percent
+        self.docs, self.sketches, self.width, self.percent = docs.select("doc_id", "text"), sketches, width, percent
         self.kind = sketches.schema["id"].dataType.simpleString()
 
     def branch(self, nodes: DataFrame) -> DataFrame:
@@ -147,11 +147,15 @@ class _Join:
         return below.join(sizes, "node")
 
     def sets(self, ids: DataFrame) -> DataFrame:
-        """``id, shingles``: the full sets of the documents in ``ids``."""
-        texts = self.docs.select("doc_id", "text").join(ids.distinct().withColumnRenamed("id", "doc_id"), "doc_id", "left_semi")
-        return stored(texts.mapInArrow(_sets(self.width), f"id {self.kind}, shingles array<long>").dropDuplicates(["id"]), "shingle-sets")
+        """``id, shingles``: the full sets of the documents in ``ids``.
 
-    def links_within(self, nodes: DataFrame) -> DataFrame:
+        The ids are written first, so that Spark knows their size and leaves the texts in place where it can broadcast them.
+        """
+        wanted = stored(ids.distinct().withColumnRenamed("id", "doc_id"), "wanted-ids")
+        texts = self.docs.join(wanted, "doc_id", "left_semi")
+        return stored(texts.mapInArrow(_sets(self.width), f"id {self.kind}, shingles array<long>"), "shingle-sets")
+
+    def links_within(self, nodes: DataFrame, sets: DataFrame) -> DataFrame:
         """Links between documents of different labels in the same node (``node, size, id, label``), every two of them compared on full sets."""
         blocks = F.ceil(F.col("size") / BLOCK_ROWS)
         other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
@@ -160,23 +164,25 @@ class _Join:
             .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")).withColumn("other", other)
             .select("node", "id", "label", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
         )
-        found = rows.join(self.sets(nodes.select("id")), "id").groupBy("node", "low", "high").applyInArrow(_linking(self.percent), f"src {self.kind}, dst {self.kind}")
+        found = rows.join(sets, "id").groupBy("node", "low", "high").applyInArrow(_linking(self.percent), f"src {self.kind}, dst {self.kind}")
         return stored(found, "links")
 
-    def links(self, pairs: DataFrame) -> DataFrame:
-        """Those of the pairs ``a, b`` whose full sets are similar enough, as ``src, dst``."""
+    def links(self, pairs: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
+        """Those of the pairs ``a, b`` whose full sets are similar enough, as ``src, dst``, and the links within ``nodes``."""
         share = self.percent / 100
         least = share - 4.5 * math.sqrt(share * (1 - share) / TOKENS)
         of = lambda side: self.sketches.select(F.col("id").alias(side), F.col("sketch").alias(f"sketch_{side}"))
         likely = stored(pairs.distinct().join(of("a"), "a").join(of("b"), "b").select("a", "b", "sketch_a", "sketch_b")
                         .mapInArrow(_alike(least), f"a {self.kind}, b {self.kind}"), "likely-pairs")
-        sets = self.sets(likely.select(F.col("a").alias("id")).union(likely.select("b")))
+        ids = likely.select(F.col("a").alias("id")).union(likely.select("b"))
+        sets = self.sets(ids if nodes is None else ids.union(nodes.select("id")))
         of = lambda side: sets.select(F.col("id").alias(side), F.col("shingles").alias(f"set_{side}"))
         both = F.size(F.array_intersect("set_a", "set_b"))
         whole = F.size("set_a") + F.size("set_b") - F.col("both")
-        return stored(
+        found = stored(
             likely.join(of("a"), "a").join(of("b"), "b").withColumn("both", both)
             .where(100 * F.col("both") >= self.percent * whole).select(F.col("a").alias("src"), F.col("b").alias("dst")), "links")
+        return found if nodes is None else found.union(self.links_within(nodes, sets))
 
     def labels(self, links: DataFrame) -> DataFrame:
         """``id, label`` of all documents that have links."""
@@ -210,7 +216,8 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, trees: in
     sketches = stored(
         rows.select(F.col("doc_id").alias("id"), "sketch", "same").join(first, ["id", "same"], "left_semi")
         .drop("same").dropDuplicates(["id"]), "class-sketches")
-    join = _Join(docs, sketches, width, percent)
+    once = rows.groupBy("doc_id").count().where("count > 1").isEmpty()
+    join = _Join(docs if once else docs.dropDuplicates(["doc_id"]), sketches, width, percent)
 
     roots = F.explode(F.array(*[F.lit(int(x)) for x in np.random.default_rng(5).integers(0, 2**62, trees)]))
     nodes = stored(join.branch(sketches.select("id", "sketch", roots.alias("node"))), "first-nodes")
@@ -229,7 +236,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, trees: in
         b = ends.select("node", F.col("id").alias("b"), F.col("label").alias("label_b"), "main")
         pairs.append(a.join(b, "node").where("label_a != label_b and (label_b = main or a < b)").select("a", "b"))
         rest = stored(_unconnected(join.branch(rest.where(~few).join(sketches, "id")), labels), "large-nodes")
-    more = join.links(reduce(DataFrame.union, pairs)).union(join.links_within(rest))
+    more = join.links(reduce(DataFrame.union, pairs), rest)
     if not more.isEmpty():
         labels = join.labels(links.union(more))
 
