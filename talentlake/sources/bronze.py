@@ -6,11 +6,15 @@ Parquet folder partitioned by ``fetch_date`` (the UTC date of the batch
 instant), so incremental refreshes read only the dates at or after their
 watermark.  A key that no earlier batch had becomes a new string column;
 columns a batch lacks are NULL.  Appending the same envelope twice appends
-its rows twice, as the history of loads is kept.
+its rows twice, as the history of loads is kept.  Each stored row also names
+the envelope it came from, so that a load that was stopped can be completed.
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +25,7 @@ from talentlake.schemas import BRONZE_COLUMNS, BRONZE_TYPED
 from talentlake.sources import storage
 
 PARTITION_COLUMN = "fetch_date"
+ENVELOPE_COLUMN = "_envelope"
 
 # Reasons a landed record cannot be loaded.
 NOT_JSON, NOT_OBJECT, MISSING_ID = "not_json", "not_object", "missing_id"
@@ -56,15 +61,35 @@ def record_keys(valid: DataFrame) -> list[str]:
     return sorted(r["k"] for r in keys.collect())
 
 
-def _key_path(key: str) -> str:
-    return "$['" + key.replace("\\", "\\\\").replace("'", "\\'") + "']"
+def _value(parsed: Column, key: str) -> Column:
+    """The variant of a top-level key of any spelling.  Variant paths have no
+    escapes, so a key they cannot name is looked up in a map of all values."""
+    if re.fullmatch(r"[^'?\\]+", key):
+        return J.field(parsed, f"$['{key}']")
+    return F.from_json(F.to_json(parsed), "map<string,variant>")[key]
+
+
+def column_names(keys: list[str], known: list[str]) -> dict[str, str]:
+    """The bronze column of each key.
+
+    A key names its own column.  Column names ignore case, so a key that
+    differs from another column only in case, is empty or equals a name that
+    storage uses gets a digest of the key appended, the same in every load.
+    """
+    taken = {c.lower() for c in [*known, PARTITION_COLUMN, ENVELOPE_COLUMN, ""]}
+    names = {}
+    for key in keys:
+        free = key in known or key.lower() not in taken
+        names[key] = key if free else f"{key}_{hashlib.md5(key.encode()).hexdigest()[:8]}"
+        taken.add(names[key].lower())
+    return names
 
 
 def field_text(parsed: Column, key: str) -> Column:
     """A top-level value as bronze text: strings as they are, objects and
     lists as JSON text, other scalars as written; JSON null or a missing key
     gives NULL."""
-    value = J.field(parsed, _key_path(key))
+    value = _value(parsed, key)
     kind = J.json_type(value)
     nested = kind.startswith("OBJECT") | kind.startswith("ARRAY")
     return F.when(kind == "VOID", F.lit(None).cast("string")).when(nested, F.to_json(value)).otherwise(
@@ -74,29 +99,29 @@ def field_text(parsed: Column, key: str) -> Column:
 
 def field_boolean(parsed: Column, key: str) -> Column:
     """A top-level JSON boolean; NULL for anything else."""
-    value = J.field(parsed, _key_path(key))
+    value = _value(parsed, key)
     return F.when(J.json_type(value) == "BOOLEAN", F.try_variant_get(value, "$", "boolean"))
 
 
 def to_bronze_rows(valid: DataFrame, keys: list[str], known: list[str] | None = None) -> DataFrame:
     """Flat bronze rows of valid classified records (``_v``, ``fetched_at``).
 
-    Columns are the known bronze columns, then keys not seen before; the
-    envelope's ``fetched_at`` text is the batch time.
+    Columns are the known bronze columns, then keys not seen before (see
+    :func:`column_names`); the envelope's ``fetched_at`` text is the batch time.
     """
     known = list(known or BRONZE_COLUMNS)
-    columns = known + [k for k in keys if k not in known]
+    key_of = {column: key for key, column in column_names(keys, known).items()}
     out = []
-    for name in columns:
+    for name in known + [c for c in key_of if c not in known]:
         if name == "fetched_at":
             out.append(F.col("fetched_at").cast("string").alias(name))
         elif BRONZE_TYPED.get(name) == T.BooleanType():
             out.append(field_boolean(F.col("_v"), name).alias(name))
-        elif name in keys:
-            out.append(field_text(F.col("_v"), name).alias(name))
+        elif name in key_of:
+            out.append(field_text(F.col("_v"), key_of[name]).alias(name))
         else:
             out.append(F.lit(None).cast("string").alias(name))
-    return valid.select(*out)
+    return valid.select(*out, *[F.col(c) for c in valid.columns if c == ENVELOPE_COLUMN])
 
 
 def with_partition(bronze_rows: DataFrame) -> DataFrame:
@@ -111,12 +136,20 @@ def append_bronze(rows: DataFrame, path: str) -> None:
 
 
 def read_bronze(spark: SparkSession, path: str, since_date=None) -> DataFrame:
-    """All appended batches as one relation (schemas merged, partition column
-    dropped); with ``since_date`` only partitions on or after it are read."""
+    """All appended batches as one relation (schemas merged, without the columns
+    that storage adds); with ``since_date`` only partitions on or after it are read."""
     df = spark.read.option("mergeSchema", True).parquet(path)
     if since_date is not None:
         df = df.where(F.col(PARTITION_COLUMN) >= F.lit(since_date).cast("date"))
-    return df.drop(PARTITION_COLUMN)
+    return df.drop(PARTITION_COLUMN, ENVELOPE_COLUMN)
+
+
+def stored_envelopes(spark: SparkSession, path: str, dates: list) -> DataFrame:
+    """``object_key`` of the envelopes that have rows in the bronze partitions of ``dates``."""
+    rows = spark.read.schema(f"{ENVELOPE_COLUMN} string, {PARTITION_COLUMN} date").parquet(path)
+    day = F.col(PARTITION_COLUMN)
+    here = day.isin([d for d in dates if d is not None]) | (day.isNull() if None in dates else F.lit(False))
+    return rows.where(here & F.col(ENVELOPE_COLUMN).isNotNull()).select(F.col(ENVELOPE_COLUMN).alias("object_key")).distinct()
 
 
 def bronze_columns(spark: SparkSession, path: str) -> list[str]:
