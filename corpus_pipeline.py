@@ -18,9 +18,10 @@ from talentlake.sources.tables import read_table
 def with_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose text has a language; those without any letter go. A missing ``lang`` is filled in."""
     network = language_id.fit_languages(docs)
-    known = stored(language_id.identify_languages(docs, network), "languages").where("lang_pred != 'und'").dropDuplicates(["doc_id"])
-    named = docs.join(known.select("doc_id", "lang_pred"), "doc_id")
-    return named.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    whole = docs.select(F.struct(*docs.columns).alias("doc_id"), "text")  # rows stay whole, so that none needs an id to be found again
+    known = language_id.identify_languages(whole, network).where("lang_pred != 'und'")
+    value = lambda c: F.col("doc_id")[c]
+    return known.select(*[(F.coalesce(value(c), "lang_pred") if c == "lang" else value(c)).alias(c) for c in docs.columns])
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,7 +36,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def mixed_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents repeated so that small languages weigh more; none is lost."""
-    return mixing.mixed(docs, mixing.mixing_rates(docs, docs.withColumnRenamed("lang", "domain")))
+    return mixing.mixed(docs, mixing.mixing_rates(docs, docs.select("doc_id", "text", F.col("lang").alias("domain"))))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -71,7 +71,7 @@ def predict_languages(spark: SparkSession, folder: str) -> DataFrame:
 def mix_domains(spark: SparkSession, folder: str) -> DataFrame:
     """Rates at which to use each document so that small languages weigh more."""
     docs = read_table(spark, folder, "documents")
-    return mixing.mixing_rates(docs, docs.withColumnRenamed("lang", "domain"))
+    return mixing.mixing_rates(docs, docs.select("doc_id", "text", F.col("lang").alias("domain")))
 
 
 def extract_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from talentlake.llm.tables import UNKNOWN
 from talentlake.llm.text_arrays import text_blocks
 
 UNITS = 8
@@ -149,11 +151,12 @@ class LanguageNetwork:
 
 def fit_languages(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> LanguageNetwork:
     """Train on ``labelled`` rows (``doc_id, text, lang``): about ``sample`` documents per language, chosen by a hash of
-    the id, with a window of each at a place that the hash picks. Rows with a null text or language are left out."""
-    rows = labelled.where("text is not null and lang is not null")
+    the id, with a window of each at a place that the hash picks. Rows with a null or empty text or a null language are left
+    out; where none is left, the only language is ``UNKNOWN``."""
+    rows = labelled.where("text != '' and lang is not null")
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not counts:
-        raise ValueError("no labelled rows to learn languages from")
+        return LanguageNetwork([UNKNOWN])
     share = F.create_map(*[x for lang, n in counts.items() for x in (F.lit(lang), F.lit(min(1.0, sample / n)))])
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003))
     start = 1 + F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - WINDOW_CHARS, F.lit(0)) + 1)
@@ -180,6 +183,6 @@ def identify_languages(docs: DataFrame, network: LanguageNetwork) -> DataFrame:
                 [batch["doc_id"], pa.array(np.where(letters, names[best], "und"), pa.string()), pa.array(np.where(letters, p.max(1, initial=0).clip(0, 1), 0.0))],
                 ["doc_id", "lang_pred", "score"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    found = T.StructType().add("doc_id", docs.schema["doc_id"].dataType).add("lang_pred", "string").add("score", "double")
     letters = F.coalesce(F.col("text").rlike("\\p{L}"), F.lit(False)).alias("letters")
-    return docs.select("doc_id", "text", letters).mapInArrow(identify, f"doc_id {kind}, lang_pred string, score double")
+    return docs.select("doc_id", "text", letters).mapInArrow(identify, found)

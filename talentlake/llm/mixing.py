@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from talentlake.llm.tables import stored
+from talentlake.llm.tables import UNKNOWN, stored
 from talentlake.llm.text_arrays import text_blocks, word_bounds
 
 BUCKETS = 2048
@@ -56,11 +56,14 @@ class DomainModel:
 
 
 def fit_domains(labelled: DataFrame, sample: int = SAMPLE_PER_DOMAIN) -> DomainModel:
-    """Fit on ``doc_id, text, domain``: about ``sample`` documents per domain, chosen by a hash of the id; null domains are left out."""
+    """Fit on ``doc_id, text, domain``: about ``sample`` documents per domain, chosen by a hash of the id; null domains are left out.
+
+    Where no row has a domain, the only one is ``UNKNOWN``.
+    """
     rows = labelled.where("domain is not null")
     counts = {r["domain"]: r["count"] for r in rows.groupBy("domain").count().collect()}
     if not counts:
-        raise ValueError("no labelled rows to learn domains from")
+        return DomainModel([UNKNOWN], np.zeros((BUCKETS, 1), np.float32), np.ones(1))
     share = F.create_map(*[x for d, n in counts.items() for x in (F.lit(d), F.lit(min(1.0, sample / n)))])
     chosen = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) <= share[F.col("domain")] * 1_000_003)
 

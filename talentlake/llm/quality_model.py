@@ -121,10 +121,15 @@ def _totals(labelled: DataFrame, usual: np.ndarray | None) -> dict[int, np.ndarr
 
 
 def fit_quality(labelled: DataFrame) -> QualityModel:
-    """Fit on rows of ``counts`` and ``label`` (0 or 1); all of them count, and only sums reach the driver."""
+    """Fit on rows of ``counts`` and ``label`` (0 or 1); all of them count, and only sums reach the driver.
+
+    Where a class has no rows, the texts can't tell the classes apart, and every score is the (smoothed) share of class 1.
+    """
     totals = _totals(labelled.select("counts", "label"), None)
     if set(totals) != {0, 1}:
-        raise ValueError("quality labels must hold both 0 and 1")
+        rows = np.array([totals[value][0] if value in totals else 0 for value in (0, 1)]) + 1
+        width = len(COUNTS) - 1
+        return QualityModel(np.ones(width), np.zeros((2, width)), np.zeros((2, width, width)), np.log(rows / rows.sum()))
     both = totals[0] + totals[1]
     chars, words = both[1], both[2 + len(_KINDS)]
     usual = (both[2:] + 1e-3 * chars) / np.where(np.arange(len(COUNTS) - 1) > len(_KINDS), max(words, 1), max(chars, 1))
@@ -147,10 +152,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn) -> DataFrame:
     """``doc_id, score`` for every row of ``docs``, the probability of ``label`` 1.
 
     The model learns from the rows of ``labels`` (``doc_id, label``) where the condition ``learn``
-    holds; rows with a null label are left out. Empty and null texts are scored by the usual shares.
+    holds; rows whose label is not 0 or 1 are left out. Empty and null texts are scored by the usual shares.
     """
     counts = stored(text_counts(docs), "text-counts")
-    known = labels.where(F.col("label").isNotNull() & learn).select("doc_id", F.col("label").cast("int").alias("label"))
+    known = labels.where(F.col("label").isin(0, 1) & learn).select("doc_id", F.col("label").cast("int").alias("label"))
     model = fit_quality(counts.join(known, "doc_id"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

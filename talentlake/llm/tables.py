@@ -11,6 +11,9 @@ from talentlake.config import fresh_workspace
 BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 BATCH_ROWS = 1000
 
+#: The only language or domain where no row is labelled.
+UNKNOWN = "unknown"
+
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared work folder and read it back.
