@@ -30,12 +30,41 @@ CAPACITY = 4096
 END_OF_TEXT = 1
 SHARDS = 64
 CACHED_WORDS = 1_000_000
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 
 _STOPS, _LETTERS = np.zeros((2, 256), bool)
 _STOPS[list(b".,")] = True
 _LETTERS[[*range(65, 91), *range(97, 123)]] = True
-_cache: dict[int, bytes] = {}
+
+
+class _Words:
+    """Token ids of words by hash, in flat arrays: far smaller than one object per word."""
+
+    def __init__(self) -> None:
+        self.clear()
+
+    def clear(self) -> None:
+        self.hashes = np.empty(0, np.uint64)
+        self.first, self.sizes = np.empty((2, 0), np.int32)
+        self.ids = np.empty(0, "<u4")
+
+    def missing(self, hashes: np.ndarray) -> np.ndarray:
+        """Places of the unknown ones among ``hashes``."""
+        if not len(self.hashes):
+            return np.arange(len(hashes))
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.flatnonzero(self.hashes[at] != hashes)
+
+    def add(self, hashes: np.ndarray, sizes: array, ids: array) -> None:
+        """Add unknown words in ascending order of their hashes."""
+        at, sizes = np.searchsorted(self.hashes, hashes), np.array(sizes, np.int32)
+        self.first = np.insert(self.first, at, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes = np.insert(self.sizes, at, sizes)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.ids = np.concatenate([self.ids, np.array(ids, "<u4")])
+
+
+_known = _Words()
 
 
 @lru_cache(maxsize=1)
@@ -43,7 +72,7 @@ def _tokenizer(definition: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    _cache.clear()
+    _known.clear()
     return Tokenizer.from_str(definition)
 
 
@@ -63,25 +92,26 @@ def _token_ids(block: Block, definition: str) -> tuple[np.ndarray, np.ndarray]:
     special = b"<|" in data.tobytes()
     hashes = ~Substrings(block).between(starts, ends) if special else word_hashes(block, starts, ends)
     found, at, word = np.unique(hashes, return_index=True, return_inverse=True)
-    keys = found.tolist()
-    new = [k for k, key in enumerate(keys) if key not in _cache]
-    if len(_cache) + len(new) > CACHED_WORDS:
-        _cache.clear()
-        new = list(range(len(keys)))
-    for k in range(0, len(new), 20_000):
-        part = new[k : k + 20_000]
-        words = [data[starts[i] : ends[i]].tobytes().decode() for i in at[part]]
-        for i, code in zip(part, tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
-            _cache[keys[i]] = array("I", code.ids).tobytes()
-    codes = [_cache[key] for key in keys]
-    sizes = np.fromiter(map(len, codes), np.int32, len(codes)) // 4
-    before = np.cumsum(sizes) - sizes
+    new = _known.missing(found)
+    if len(_known.hashes) + len(new) > CACHED_WORDS:
+        _known.clear()
+        new = np.arange(len(found))
+    if len(new):
+        sizes, ids = array("i"), array("I")
+        for k in range(0, len(new), 20_000):
+            words = [data[starts[i] : ends[i]].tobytes().decode() for i in at[new[k : k + 20_000]]]
+            for code in tokenizer.encode_batch_fast(words, add_special_tokens=False):
+                own = code.ids
+                sizes.append(len(own))
+                ids.extend(own)
+        _known.add(found[new], sizes, ids)
+    slot = np.searchsorted(_known.hashes, found)
+    before, sizes = _known.first[slot], _known.sizes[slot]
     size = sizes[word]
     total = np.concatenate([[0], np.cumsum(size)])
     place = np.repeat((before[word] - total[:-1]).astype(np.int32), size)
     place += np.arange(total[-1], dtype=np.int32)
-    ids = np.frombuffer(b"".join(codes), "<u4").take(place)
-    return ids, total[np.searchsorted(starts, block.offsets)]
+    return _known.ids.take(place), total[np.searchsorted(starts, block.offsets)]
 
 
 def _pieces(definition: str, capacity: int, end_id: int, with_ids: bool):
