@@ -1,9 +1,10 @@
 """Exact duplicates by sorting contents.
 
 Texts are normalised, dealt out by sampled splitters over their leading characters
-(then digest and id, so that one text's copies can fill many partitions), sorted within
-each partition, and compared in full with their neighbour. Runs of equal texts that
-touch a partition's border are joined by digest; there are at most two per partition.
+(then digest and id, so that one text's copies can fill many partitions), sorted in the same
+order within each partition, and compared in full with their neighbour. A text whose copies lie in
+several partitions is thus the last or first run of each. Runs that touch a partition's border are
+joined by digest; there are at most two per partition.
 """
 
 from __future__ import annotations
@@ -96,9 +97,9 @@ def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     """
     contents = docs.select(F.col(doc_id).alias("doc_id"), normalised(F.col(text)).alias("text"))
     contents = contents.withColumn("text_sha256", digest(F.col("text")))
-    in_order = contents.repartitionByRange(
-        F.substring("text", 1, SPLITTER_CHARS), "text_sha256", F.col("doc_id").asc_nulls_last()
-    ).sortWithinPartitions("text", F.col("doc_id").asc_nulls_last())
+    contents = contents.withColumn("start", F.substring("text", 1, SPLITTER_CHARS))
+    by_id = F.col("doc_id").asc_nulls_last()
+    in_order = contents.repartitionByRange("start", "text_sha256", by_id).sortWithinPartitions("start", "text_sha256", "text", by_id)
     kind = docs.schema[doc_id].dataType.simpleString()
     rows = stored(
         in_order.select("doc_id", "text", "text_sha256").mapInArrow(

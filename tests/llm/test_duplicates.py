@@ -67,6 +67,19 @@ def test_exact_duplicates_equal_grouping_by_normalised_text(spark):
     assert sorted(r["doc_id"] for r in left.collect()) == sorted(min(g) for g in groups.values())
 
 
+def test_copies_in_several_partitions_stay_one_group_among_texts_with_the_same_start(spark):
+    texts = ["the same header " * 5 + f"body {k}" for k in range(60)]
+    docs = spark.createDataFrame([(k, texts[k % 60], 0, "x") for k in range(1200)], SCHEMA)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        found = duplicate_groups(docs).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert {(r["doc_id"], r["keep_id"], r["group_size"], r["kept"]) for r in found} == {(k, k % 60, 20, k < 60) for k in range(1200)}
+
+
 def test_rows_without_id_repeated_rows_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b", 0, "x"), (1, "a b", 0, "x"), (None, "a b", 0, "x"), (None, "other", 0, "x")], SCHEMA)
     assert [r["kept"] for r in duplicate_groups(docs).where("text_sha256 = sha2('a b', 256)").collect()].count(True) == 1
