@@ -3,7 +3,8 @@
 A small network predicts every word from the two words on either side, and a document's score is
 the sum of the conditional log-probabilities. A word is predicted in two steps: the network gives
 its class (frequent words are classes of their own, all others share one with the words that end alike), and
-counts over the whole corpus give the word within its class; rare words fall back on their letters.
+counts over the whole corpus give the word within its class. Tasks hold the counts of frequent words, and those of
+all others are joined by hash. A word that occurs only once has no other occurrence to learn from, so its letters count.
 Every partition trains on its own share of the corpus, and the averaged weights start the next round.
 """
 
@@ -58,34 +59,41 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass
 class Vocabulary:
-    """Frequent words by hash, with their class and log-probability within it."""
+    """Frequent words by hash, with their class and log-probability within it; ``once`` is for words that occur once."""
 
     words: np.ndarray
     classes: np.ndarray
     inner: np.ndarray
-    rare: np.ndarray
+    once: np.ndarray
     letters: np.ndarray
 
-    def encode(self, block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Class of every word, its log-probability within the class, and the index of each text's first word."""
+    def encode(self, block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Class of every word, its log-probability within the class, the index of each text's first word, and the positions and hashes of words not held.
+
+        The log-probabilities of words not held are those of words that occur once.
+        """
         starts, ends, first = word_bounds(block)
         words = word_hashes(block, starts, ends)
         classes = 1 + OWN_CLASS + _endings(block.data, starts, ends)
         spelled = np.zeros(len(block.data) + 1)
         np.cumsum(self.letters[block.data], out=spelled[1:])
-        inner = self.rare[classes] + spelled[ends] - spelled[starts]
+        inner = self.once[classes] + spelled[ends] - spelled[starts]
+        known = np.zeros(len(words), bool)
         if len(self.words):
             at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
             known = self.words[at] == words
             classes = np.where(known, self.classes[at], classes)
             inner = np.where(known, self.inner[at], inner)
-        return classes.astype(np.uint8), inner, first
+        others = np.flatnonzero(~known)
+        return classes.astype(np.uint8), inner, first, others, words[others].view(np.int64)
 
 
-def count_words(docs: DataFrame, share: float = WORD_SHARE) -> Vocabulary:
-    """Word statistics over all documents. Words with less than ``share`` of all occurrences count as rare, so at most 1 / ``share`` reach the driver."""
+def count_words(docs: DataFrame, share: float = WORD_SHARE) -> tuple[Vocabulary, DataFrame]:
+    """Word statistics over all documents: words with ``share`` of all occurrences or more, so at most 1 / ``share`` reach the driver,
+    and a table ``word, counted`` with the log-probabilities of all words that occur more than once."""
     counts = stored(docs.select("text").mapInArrow(_count, "word long, ending int, n long").groupBy("word", "ending").agg(F.sum("n").alias("n")), "word-counts")
-    totals = {r["ending"]: r["n"] for r in counts.groupBy("ending").agg(F.sum("n").alias("n")).collect()}
+    sums = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count_if(F.col("n") == 1).alias("once")).collect()
+    totals = {r["ending"]: r["n"] for r in sums}
     letters = np.ones(256)
     for r in counts.where("ending = -1").collect():
         letters[r["word"]] += r["n"]
@@ -94,15 +102,16 @@ def count_words(docs: DataFrame, share: float = WORD_SHARE) -> Vocabulary:
     words, n, ending = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.float64), top["ending"].to_numpy(np.int64)
     own = np.arange(len(top)) < OWN_CLASS
     classes = np.where(own, 1 + np.arange(len(top)), 1 + OWN_CLASS + ending)
-    mass = np.zeros(CLASSES)
-    for k, total in totals.items():
-        if k >= 0:
-            mass[1 + OWN_CLASS + k] = total
+    mass, once = np.zeros(CLASSES), np.zeros(CLASSES)
+    for r in sums:
+        if r["ending"] >= 0:
+            mass[1 + OWN_CLASS + r["ending"]], once[1 + OWN_CLASS + r["ending"]] = r["n"], r["once"]
     np.subtract.at(mass, 1 + OWN_CLASS + ending[own], n[own])
-    known = np.bincount(classes[~own], n[~own], CLASSES)
     inner = np.where(own, 0.0, np.log(n / (mass[classes] + 1)))
     order = np.argsort(words)
-    return Vocabulary(words[order], classes[order], inner[order], np.log((mass - known + 1) / (mass + 1)), np.log(letters / letters.sum()))
+    of_ending = F.array(*[F.lit(float(m + 1)) for m in mass[1 + OWN_CLASS :]])
+    counted = counts.where("ending >= 0 and n > 1").select("word", F.log(F.col("n") / of_ending[F.col("ending")]).alias("counted"))
+    return Vocabulary(words[order], classes[order], inner[order], np.log((once + 1) / (mass + 1)), np.log(letters / letters.sum())), counted
 
 
 def _softmax(h: np.ndarray, weights: np.ndarray, base: np.ndarray, wanted: np.ndarray, rate: float) -> tuple[np.ndarray, np.ndarray | None]:
@@ -242,20 +251,30 @@ def score_documents(docs: DataFrame) -> DataFrame:
     ``log_likelihood`` sums the natural log-probabilities of all words; ``bits_per_byte`` divides it by the
     text's length, so that texts compare. Null texts and texts without words have 0 words, a sum of 0 and null bits.
     """
-    vocabulary = count_words(docs)
+    vocabulary, counted = count_words(docs)
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for block in text_blocks(batch["text"]):
-                classes, inner, first = vocabulary.encode(block)
+                classes, inner, first, others, words = vocabulary.encode(block)
                 sums = np.concatenate([[0.0], np.cumsum(inner)])
+                of_text = pa.array(np.searchsorted(others, first).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(block.first_row, len(block)), pa.array([classes[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary()),
-                     pa.array(sums[first[1:]] - sums[first[:-1]]), pa.array(np.diff(block.offsets))], ["doc_id", "classes", "inner", "bytes"])
-
-    encoded = stored(docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, classes binary, inner double, bytes long"), "word-classes")
+                    [pa.array(np.arange(row, row + len(block))), batch["doc_id"].slice(block.first_row, len(block)),
+                     pa.array([classes[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary()),
+                     pa.array(sums[first[1:]] - sums[first[:-1]]), pa.array(np.diff(block.offsets)),
+                     pa.ListArray.from_arrays(of_text, pa.array(words)), pa.ListArray.from_arrays(of_text, pa.array(inner[others]))],
+                    ["row", "doc_id", "classes", "inner", "bytes", "others", "as_once"])
+                row += len(block)
+
+    encoded = stored(docs.select("doc_id", "text").mapInArrow(
+        encode, f"row long, doc_id {kind}, classes binary, inner double, bytes long, others array<long>, as_once array<double>"), "word-classes")
     network = fit_window_network(encoded)
+    others = encoded.select("row", F.inline(F.arrays_zip(F.col("others").alias("word"), F.col("as_once").alias("as_once"))))
+    more = others.join(counted, "word").groupBy("row").agg(F.sum(F.col("counted") - F.col("as_once")).alias("more"))
+    whole = encoded.join(more, "row", "left").select("doc_id", "classes", (F.col("inner") + F.coalesce("more", F.lit(0.0))).alias("inner"), "bytes")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -267,4 +286,4 @@ def score_documents(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes), pa.array(np.where(sizes > 0, total, 0.0)), bits],
                                              ["doc_id", "n_words", "log_likelihood", "bits_per_byte"])
 
-    return encoded.mapInArrow(score, f"doc_id {kind}, n_words long, log_likelihood double, bits_per_byte double")
+    return whole.mapInArrow(score, f"doc_id {kind}, n_words long, log_likelihood double, bits_per_byte double")
