@@ -3,7 +3,8 @@
 Start and end tags build a tree with the implied tags that HTML leaves out, kept as a stack of open
 elements. Each list item and table cell has a text flow of its own, which is set into its parent's when
 it closes: items behind their marker, cells padded so that columns line up. Blocks stand on lines of their own, with
-blank lines where margins are. Scripts, styles and hidden elements give no text.
+blank lines where margins are. Scripts, styles and hidden elements give no text; formulas and the labels
+of drawings do.
 """
 
 from __future__ import annotations
@@ -18,12 +19,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*)>""", re.S)
-_HIDING = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*["'][^"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)|type\s*=\s*["']?hidden""", re.I)
-_START = re.compile(r"""(?:^|\s)start\s*=\s*["']?(\d{1,9})""", re.I)
+#: Only tags that match can have an attribute that matters here.
+_TELLING = re.compile(r"hidden|style|start", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|[^\s>]++))?""")
+_DECLARATION = re.compile(r"""(?:[^;"'(]|"[^"]*+"?|'[^']*+'?|\([^)]*+\)?)++""")
+_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
-UNSEEN = frozenset("head script style template noscript title iframe noembed noframes datalist object audio video canvas svg math".split())
+UNSEEN = frozenset("head script style template noscript title iframe noembed noframes datalist object audio video canvas".split())
+#: Parts of drawings and formulas that are not shown where they stand.
+UNDRAWN = frozenset("annotation annotation-xml clippath defs desc marker mask metadata mphantom pattern symbol".split())
+#: Elements within drawings and formulas that hold page content again, and those that end a drawing or formula anywhere else.
+INSETS = frozenset("foreignobject desc mi mo mn ms mtext annotation-xml".split())
+ENDING = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr ol p pre ruby s small "
+    "span strong strike sub sup table tt u ul var".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
@@ -38,6 +49,26 @@ CLOSES = {
 }
 
 
+def _attributes(written: str) -> dict[str, str]:
+    """Attributes by name; of one that is repeated, the first counts."""
+    found: dict[str, str] = {}
+    for name, value in _ATTRIBUTE.findall(written):
+        found.setdefault(name.lower(), unescape(value.strip(value[0]) if value[:1] in ("'", '"') else value))
+    return found
+
+
+def _style(written: str) -> dict[str, str]:
+    """Values by property; the last one counts, or the last important one."""
+    found: dict[str, tuple[bool, str]] = {}
+    for declaration in _DECLARATION.findall(_COMMENT.sub("", written)):
+        name, _, value = declaration.partition(":")
+        value, mark, _ = value.lower().partition("!")
+        name = name.strip().lower()
+        if mark or not found.get(name, (False,))[0]:
+            found[name] = bool(mark), value.strip()
+    return {name: value for name, (_, value) in found.items()}
+
+
 class _Flow:
     """Lines of text as they fill up."""
 
@@ -79,15 +110,26 @@ class _Flow:
 
 
 class _Element:
-    def __init__(self, tag: str, parent: _Element | None, seen: bool, attributes: str = ""):
-        self.tag, self.seen = tag, seen
+    """An open element: ``shown`` if it has a place on the page, ``seen`` if its text is visible there, ``drawing`` if it holds parts of a drawing or formula."""
+
+    def __init__(self, tag: str, parent: _Element | None, shown: bool = True, written: str = ""):
+        attributes = _attributes(written) if _TELLING.search(written) else {}
+        style = _style(attributes["style"]) if "style" in attributes else {}
+        self.tag = tag
+        self.shown = shown and style.get("display", "none" if "hidden" in attributes else "") != "none"
+        self.visible = parent is None or parent.visible
+        if style.get("visibility") in ("visible", "hidden", "collapse", "initial"):
+            self.visible = style["visibility"] in ("visible", "initial")
+        self.drawn = tag in ("text", "foreignobject") or (tag != "svg" and (parent is None or parent.drawn))
+        self.drawing = tag in ("svg", "math") or bool(parent and parent.drawing and tag not in INSETS)
+        self.seen = self.shown and self.visible and self.drawn
         self.as_is = tag in ("pre", "textarea") or bool(parent and parent.as_is)
         self.flow = _Flow() if parent is None or tag in ("li", "td", "th") else parent.flow
         self.in_item = tag == "li" or bool(parent and parent.in_item)
         self.rows: list[list[list[str]]] = []
         self.number = 0
         if tag == "ol":
-            start = _START.search(attributes)
+            start = re.match(r"\s*(\d{1,9})", attributes.get("start", ""))
             self.number = int(start[1]) if start else 1
 
 
@@ -101,7 +143,7 @@ def _table(rows: list[list[list[str]]]) -> list[str]:
 
 class _Page:
     def __init__(self) -> None:
-        self.open = [_Element("", None, True)]
+        self.open = [_Element("", None)]
         self.counts: Counter[str] = Counter()
 
     def nearest(self, *tags: str) -> _Element | None:
@@ -110,6 +152,10 @@ class _Page:
         return next((e for e in reversed(self.open) if e.tag in tags), None)
 
     def start(self, tag: str, attributes: str) -> None:
+        if tag in ENDING:
+            while self.open[-1].drawing:
+                self.close({self.nearest("svg", "math").tag})
+        drawing = self.open[-1].drawing
         closed, limits = CLOSES.get(tag, ((), ()))
         if tag in BLOCKS and tag not in ("td", "th", "tr", "option"):
             self.close({"p"}, {"table", "td", "th", "li", "button"})
@@ -118,8 +164,8 @@ class _Page:
         if tag in ("td", "th") and self.nearest("tr", "table") and self.nearest("tr", "table").tag == "table":
             self.start("tr", "")
         parent = self.open[-1]
-        element = _Element(tag, parent, parent.seen and tag not in UNSEEN and not _HIDING.search(attributes), attributes)
-        if element.seen:
+        element = _Element(tag, parent, parent.shown and tag not in UNSEEN and not (drawing and tag in UNDRAWN), attributes)
+        if element.shown:
             if tag == "br":
                 parent.flow.end(True)
             elif tag in BLOCKS and element.flow is parent.flow:
@@ -127,9 +173,13 @@ class _Page:
                 parent.flow.blank |= tag in SPACED and not parent.in_item
             if tag == "tr" and (table := self.nearest("table")):
                 table.rows.append([])
+            if drawing and tag == "text":
+                parent.flow.write(" ", False)
         if tag not in VOID:
             self.open.append(element)
             self.counts[tag] += 1
+            if attributes.endswith("/") and (drawing or tag in ("svg", "math")):
+                self.close({tag})
 
     def close(self, tags, limits=()) -> None:
         """Close the innermost element of ``tags`` and all within it, unless one of ``limits`` lies between."""
@@ -147,7 +197,7 @@ class _Page:
 
     def finish(self, element: _Element) -> None:
         self.counts[element.tag] -= 1
-        if not element.seen:
+        if not element.shown:
             return
         parent, tag = self.open[-1], element.tag
         if tag == "li":
@@ -156,6 +206,8 @@ class _Page:
             if outer is not None and outer.tag == "ol":
                 mark = f"{outer.number}. "
                 outer.number += 1
+            if not element.seen:
+                mark = " " * len(mark)
             lines = element.flow.closed()
             parent.flow.end()
             parent.flow.put([(" " * len(mark) if k else mark) + line if line else "" for k, line in enumerate(lines)])
@@ -165,6 +217,8 @@ class _Page:
                 table.rows[-1].append(element.flow.closed())
             else:
                 parent.flow.put(element.flow.closed())
+        elif tag == "text" and parent.drawing:
+            element.flow.write(" ", False)
         elif tag in BLOCKS:
             element.flow.end()
             if tag == "table":
@@ -193,7 +247,7 @@ def visible_text(html: str) -> str:
             page.close({name}, () if name in ("table", "body", "html") else ("table",) if name not in _PARTS else ())
             continue
         page.start(name, tag[3])
-        if name in RAW:
+        if name in RAW and page.open[-1].tag == name:
             end = re.compile(rf"</{name}[^>]*>", re.I).search(html, at)
             page.text(html[at : end.start() if end else len(html)])
             at = end.end() if end else len(html)
