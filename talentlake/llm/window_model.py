@@ -31,7 +31,6 @@ UNITS = 32
 SIDES = (-2, -1, 1, 2)
 WORD_SHARE = 5e-6
 ROUNDS = 3
-TRAINED_SHARE = 12
 BATCH = 512
 
 
@@ -204,14 +203,14 @@ def _bordered(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return classes, np.arange(sizes.sum()) + 2 * (1 + np.repeat(np.arange(len(texts)), sizes)), sizes
 
 
-def _training(weights: np.ndarray, turn: int, groups: int):
+def _training(weights: np.ndarray, turn: int, rounds: int, groups: int):
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, n = WindowNetwork(weights.copy()), 0
         part = TaskContext.get().partitionId()
         rng = np.random.default_rng([part, turn])
         for batch in batches:
             classes, at, _ = _bordered(batch["classes"])
-            chosen = at[turn::TRAINED_SHARE]
+            chosen = at[turn::rounds]
             network.train(classes, rng.permutation(chosen), 2.0 / (1 + turn))
             n += len(chosen)
         if n:
@@ -230,12 +229,12 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit_window_network(encoded: DataFrame, rounds: int = ROUNDS) -> WindowNetwork:
-    """Train on ``encoded`` texts (column ``classes``). In each round every partition takes another twelfth of its words."""
+    """Train on ``encoded`` texts (column ``classes``). Every partition takes another part of its words in each round, and all of them in the end."""
     schema = "slot long, n long, weights binary"
     groups = math.isqrt(partitions(encoded)) + 1
     network = WindowNetwork()
     for turn in range(rounds):
-        trained = encoded.select("classes").mapInArrow(_training(network.weights, turn, groups), schema)
+        trained = encoded.select("classes").mapInArrow(_training(network.weights, turn, rounds, groups), schema)
         averages = trained.repartition(groups, "slot").mapInArrow(_average, schema).toPandas()
         if averages.empty:
             break
