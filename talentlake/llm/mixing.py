@@ -9,6 +9,7 @@ each, give every document's rate, and Spark only sums expected tokens.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,8 +23,8 @@ from talentlake.llm.text_arrays import text_blocks, word_bounds
 
 BUCKETS = 2048
 SAMPLE_PER_DOMAIN = 1500
-TOLERANCE = 1e-3
-MOST_STEPS = 25
+TOLERANCE = 1e-4
+MOST_STEPS = 60
 
 
 def _features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -111,8 +112,8 @@ def fit_rates(members: DataFrame, targets: np.ndarray, least: float = 0.0) -> Co
     """Rates of ``least`` or more whose expected tokens per domain are nearest to ``targets``, as an expression over ``posterior``.
 
     Distances are weighted by the inverse of the domains' shared tokens, for which a full step is the
-    right length. Ends when all domains are within ``TOLERANCE`` of the targets' sum, when a step brings less than that share
-    of the distance, or after ``MOST_STEPS``.
+    right length. Ends when every domain is within ``TOLERANCE`` of its own target, when a step brings less than that share
+    of the distance, or, with a warning, after ``MOST_STEPS``.
     """
     k = len(targets)
     p = [F.col("posterior")[i] for i in range(k)]
@@ -120,11 +121,14 @@ def fit_rates(members: DataFrame, targets: np.ndarray, least: float = 0.0) -> Co
     inverse = np.linalg.pinv(np.array(shared, float).reshape(k, k), rcond=1e-9)
     steps: list[np.ndarray] = []
     last = np.inf
-    while len(steps) < MOST_STEPS:
+    while True:
         used = members.select("posterior", (F.col("tokens") * _rate(steps, least)).alias("used"))
         off = np.array(used.agg(*[F.coalesce(F.sum(F.col("used") * p[i]), F.lit(0.0)) for i in range(k)]).first(), float) - targets
         distance = off @ inverse @ off
-        if np.abs(off).max() <= TOLERANCE * targets.sum() or distance >= last * (1 - TOLERANCE):
+        if np.all(np.abs(off) <= TOLERANCE * targets) or distance >= last * (1 - TOLERANCE):
+            break
+        if len(steps) >= MOST_STEPS:
+            warnings.warn(f"Mixing ended after {MOST_STEPS} steps with domains off their targets by {off.round().tolist()} tokens", stacklevel=2)
             break
         last = distance
         steps.append(inverse @ off)
