@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentlake.config import fresh_workspace
-from talentlake.llm import bin_packing, blob_ledger, chosen_path, content_sort, html_layout, language_id, mixing, quality_model, window_model
+from talentlake.llm import bin_packing, blob_ledger, chosen_path, content_sort, html_layout, language_id, mixing, quality_model, recompression, window_model
 from talentlake.llm.tables import held_out, stored
 from talentlake.sources.tables import read_table
 
@@ -77,3 +77,9 @@ def mix_domains(spark: SparkSession, folder: str) -> DataFrame:
 def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text of every page."""
     return html_layout.extract_text(read_table(spark, folder, "pages"))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without passages that an earlier one has: word counts and the digest of the kept words."""
+    found = recompression.without_repeats(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
