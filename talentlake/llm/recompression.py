@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentlake.llm.tables import stored
-from talentlake.llm.text_arrays import Substrings, mix, text_blocks, word_bounds
+from talentlake.llm.text_arrays import Substrings, mix, run_hashes, text_blocks, word_bounds
 
 WINDOW = 13
 ROUNDS = 2
@@ -74,8 +74,14 @@ class _Windows:
         return mix(one[self.at]), mix(two[self.at])
 
     def symbols(self) -> np.ndarray:
-        """For each window the least name of the symbols that it decides by itself, or ``_NONE``."""
-        name, first, last = _symbols(self.words, self.word_text, ROUNDS)
+        """For each window the least name among the symbols that it decides by itself, or ``_NONE``.
+
+        A symbol goes by all the words that decide it, which fewer documents share by chance than those it joins.
+        """
+        _, first, last = _symbols(self.words, self.word_text, ROUNDS)
+        usable = (first >= 0) & (last - first <= self.width)
+        first, last = first[usable], last[usable]
+        name = run_hashes(self.words, first, last)
         least = np.full(len(self.words), _NONE, np.uint64)
         for back in range(self.width):
             inside = (last <= first - back + self.width) & (first >= back)

@@ -113,6 +113,14 @@ class Substrings:
         return mix((self._sums[ends] - self._sums[starts]) * self._down[starts])
 
 
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of runs of ``values``, from each start up to before its end."""
+    up, down = _powers(1 << max(len(values).bit_length(), 20))
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * up[: len(values)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+
 def shingle_sets(block: Block, width: int) -> Iterator[np.ndarray]:
     """Each text's distinct hashed word shingles, sorted.
 
