@@ -3,19 +3,18 @@
 Documents belong to domains softly: a softmax classifier over hashed byte pairs, trained on labelled rows,
 gives each a distribution. Every document gets a nonnegative rate, how often it is used. The rates minimise the squared
 distance between the expected tokens of each domain and their targets, by projected gradient
-steps. A step moves a document by a weight per domain, so the steps so far, one number per domain
-each, give every document's rate, and Spark only sums expected tokens.
+steps. A step moves a document by a weight per domain: Spark sums expected tokens, and the driver holds one
+number per domain.
 """
 
 from __future__ import annotations
 
-import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentlake.llm.tables import UNKNOWN, stored
@@ -24,7 +23,7 @@ from talentlake.llm.text_arrays import text_blocks, word_bounds
 BUCKETS = 2048
 SAMPLE_PER_DOMAIN = 1500
 TOLERANCE = 1e-4
-MOST_STEPS = 60
+SLACK = 1.02
 
 
 def _features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -99,45 +98,43 @@ def memberships(docs: DataFrame, model: DomainModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(classify, f"doc_id {kind}, tokens long, posterior array<double>")
 
 
-def _rate(steps: list[np.ndarray], least: float) -> Column:
-    """A document's rate after all steps, from its posterior; never below ``least``."""
-    rate = F.lit(1.0)
-    if steps:
-        moved = lambda r, step: F.greatest(F.lit(least), r - F.aggregate(F.zip_with("posterior", step, lambda p, s: p * s), F.lit(0.0), lambda a, b: a + b))
-        rate = F.aggregate(F.array(*[F.array(*[F.lit(float(v)) for v in s]) for s in steps]), rate, moved)
-    return rate
-
-
-def fit_rates(members: DataFrame, targets: np.ndarray, least: float = 0.0) -> Column:
-    """Rates of ``least`` or more whose expected tokens per domain are nearest to ``targets``, as an expression over ``posterior``.
+def fit_rates(members: DataFrame, targets: np.ndarray, least: float = 0.0) -> DataFrame:
+    """``members`` with the ``rate`` of each, ``least`` or more, for which the expected tokens per domain are nearest to ``targets``.
 
     Distances are weighted by the inverse of the domains' shared tokens, for which a full step is the
-    right length. Ends when every domain is within ``TOLERANCE`` of its own target, when a step brings less than that share
-    of the distance, or, with a warning, after ``MOST_STEPS``.
+    right length. Ends when every domain is within ``TOLERANCE`` of its own target, or when the projected gradient is so
+    near zero that a step brings less than that share of the distance. Rates are written after every step, so that no step computes earlier ones again.
     """
     k = len(targets)
     p = [F.col("posterior")[i] for i in range(k)]
+    expected = lambda rows, used: np.array(rows.agg(*[F.coalesce(F.sum(used * p[i]), F.lit(0.0)) for i in range(k)]).first(), float)
     shared = members.agg(*[F.coalesce(F.sum(F.col("tokens") * p[i] * p[j]), F.lit(0.0)) for i in range(k) for j in range(k)]).first()
     inverse = np.linalg.pinv(np.array(shared, float).reshape(k, k), rcond=1e-9)
-    steps: list[np.ndarray] = []
-    last = np.inf
+    near = TOLERANCE * np.maximum(targets, 1e-6 * targets.sum())
+    rated, last = members.withColumn("rate", F.lit(1.0)), np.inf
     while True:
-        used = members.select("posterior", (F.col("tokens") * _rate(steps, least)).alias("used"))
-        off = np.array(used.agg(*[F.coalesce(F.sum(F.col("used") * p[i]), F.lit(0.0)) for i in range(k)]).first(), float) - targets
+        off = expected(rated, F.col("tokens") * F.col("rate")) - targets
         distance = off @ inverse @ off
-        if np.all(np.abs(off) <= TOLERANCE * targets) or distance >= last * (1 - TOLERANCE):
-            break
-        if len(steps) >= MOST_STEPS:
-            warnings.warn(f"Mixing ended after {MOST_STEPS} steps with domains off their targets by {off.round().tolist()} tokens", stacklevel=2)
-            break
+        if np.all(np.abs(off) <= near) or distance >= last * (1 - TOLERANCE):
+            return rated
         last = distance
-        steps.append(inverse @ off)
-    return _rate(steps, least)
+        step = F.array(*[F.lit(float(v)) for v in inverse @ off])
+        moved = F.col("rate") - F.aggregate(F.zip_with("posterior", step, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+        rated = stored(rated.withColumn("rate", F.greatest(F.lit(least), moved)), "rates")
+
 
+def tempered_targets(spread: np.ndarray, power: float = 0.5) -> np.ndarray:
+    """Targets with weights in proportion to ``tokens ** power`` that can be met without using any document less than once.
 
-def tempered_targets(tokens: np.ndarray, power: float = 0.5) -> np.ndarray:
-    """Targets with weights in proportion to ``tokens ** power``, large enough that no domain has to shrink."""
+    ``spread`` has the expected tokens of each domain (rows) in the documents likeliest of each domain (columns). Using a small domain's
+    documents more often adds to other domains too, so all targets lie as much higher as that takes, and a little more.
+    """
+    tokens = spread.sum(1)
     weights = np.where(tokens > 0, np.maximum(tokens, 1e-9) ** power, 0)
+    often = np.linalg.pinv(spread) @ weights  # how often each domain's documents are used, but for a common factor
+    used = spread.sum(0) > 0
+    if np.all(often[used] > 0):
+        return weights * SLACK * np.max(1 / often[used], initial=0)
     return weights * np.max(np.divide(tokens, weights, out=np.zeros_like(weights), where=weights > 0), initial=0)
 
 
@@ -151,15 +148,17 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]
     model = fit_domains(labelled)
     members = stored(memberships(docs, model), "memberships")
     k = len(model.domains)
-    tokens = np.array(members.agg(*[F.coalesce(F.sum(F.col("tokens") * F.col("posterior")[i]), F.lit(0.0)) for i in range(k)]).first(), float)
-    least = 0.0 if weights else 1.0
-    if not weights:
-        targets = tempered_targets(tokens)
-    else:
+    likeliest = F.array_position("posterior", F.array_max("posterior")).cast("int") - 1
+    sums = [F.sum(F.col("tokens") * F.col("posterior")[i]).alias(f"d{i}") for i in range(k)]
+    spread = np.zeros((k, k))
+    for row in members.groupBy(likeliest.alias("domain")).agg(*sums).collect():
+        spread[:, row["domain"]] = row[1:]
+    if weights:
         wanted = np.array([weights.get(d, 0.0) for d in model.domains])
-        targets = wanted / wanted.sum() * tokens.sum()
-    likeliest = F.array(*[F.lit(d) for d in model.domains])[F.array_position("posterior", F.array_max("posterior")).cast("int") - 1]
-    return members.select("doc_id", "tokens", likeliest.alias("domain"), "posterior", fit_rates(members, targets, least).alias("rate"))
+        rated = fit_rates(members, wanted / wanted.sum() * spread.sum())
+    else:
+        rated = fit_rates(members, tempered_targets(spread), 1.0)
+    return rated.select("doc_id", "tokens", F.array(*[F.lit(d) for d in model.domains])[likeliest].alias("domain"), "posterior", "rate")
 
 
 def mixed(docs: DataFrame, rates: DataFrame) -> DataFrame:
