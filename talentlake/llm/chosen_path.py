@@ -5,8 +5,8 @@ then branches the representatives: a node picks, by its own path, one or two of
 minwise tokens (1 / similarity on average), and those that agree on one meet in its child.
 Pairs in small nodes are compared exhaustively. A large node is first tied to one of its
 members, which joins dense groups with few comparisons; only large nodes that still hold
-unconnected documents branch on. What doesn't come apart within a few levels is much alike and is compared
-exhaustively, in blocks of rows. Sketches rule out unlikely pairs and every link is confirmed on the full sets.
+unconnected documents branch on. Where a node doesn't come apart within a few levels, its documents outside the largest
+linked group are compared with all others, in blocks of rows. Sketches rule out unlikely pairs and every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -123,7 +123,7 @@ def _linking(percent: int):
             both += has @ has.T
         alike = 100 * both >= percent * (sizes[:, None] + sizes - both)
         alike &= labels[:, None] != labels
-        if block.min() != block.max():
+        if table["high"][0].as_py() > table["low"][0].as_py() + 1:  # neighbouring blocks are compared within, too
             alike &= block[:, None] != block
         a, b = np.nonzero(np.triu(alike))
         _, once = np.unique(a * (len(sizes) + 1) + labels[b], return_index=True)
@@ -156,12 +156,16 @@ class _Join:
         return stored(texts.mapInArrow(_sets(self.width), f"id {self.kind}, shingles array<long>"), "shingle-sets")
 
     def links_within(self, nodes: DataFrame, sets: DataFrame) -> DataFrame:
-        """Links between documents of different labels in the same node (``node, size, id, label``), every two of them compared on full sets."""
-        blocks = F.ceil(F.col("size") / BLOCK_ROWS)
-        other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        """Links between documents of different labels in the same node (``nodes`` as ``_unconnected`` gives them), found on full sets.
+
+        The blocks of documents outside the node's main label come first. Each of them meets every later block; those of the main label, linked already, never meet.
+        """
+        apart, linked = (F.ceil(F.col(c) / BLOCK_ROWS).cast("int") for c in ("others", "linked"))
+        block = F.pmod(F.xxhash64("id"), F.when(F.col("label") == F.col("main"), F.col("b")).otherwise(F.col("a"))).cast("int")
+        lows = F.sequence(F.lit(0), F.col("a") - 1)
         rows = (
-            nodes.select("node", "id", "label", blocks.cast("int").alias("blocks"))
-            .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")).withColumn("other", other)
+            nodes.withColumns({"a": apart, "b": linked}).withColumn("block", block + F.when(F.col("label") == F.col("main"), F.col("a")).otherwise(0))
+            .withColumn("other", F.explode(F.when(F.col("block") < F.col("a"), F.sequence(F.lit(0), F.col("a") + F.col("b") - 1)).otherwise(lows))).where("other != block")
             .select("node", "id", "label", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
         )
         found = rows.join(sets, "id").groupBy("node", "low", "high").applyInArrow(_linking(self.percent), f"src {self.kind}, dst {self.kind}")
@@ -191,13 +195,13 @@ class _Join:
 
 
 def _unconnected(nodes: DataFrame, labels: DataFrame) -> DataFrame:
-    """Members of nodes that hold more than one label, with ``apart``, the node's pairs of different labels, and its ``main`` label."""
+    """Members of nodes that hold more than one label, with ``apart``, the node's pairs of different labels, its ``main`` label, and how many are ``linked`` to that or ``others``."""
     members = nodes.select("node", "id").join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
     by_label = members.groupBy("node", "label").agg(F.count("id").alias("n"))
     mixed = by_label.groupBy("node").agg(
-        F.sum("n").alias("size"), F.max(F.struct("n", "label"))["label"].alias("main"),
+        F.sum("n").alias("size"), F.max(F.struct("n", "label")).alias("most"),
         ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("apart")).where("apart > 0")
-    return members.join(mixed, "node")
+    return members.join(mixed.select("node", "size", "apart", F.col("most.label").alias("main"), F.col("most.n").alias("linked"), (F.col("size") - F.col("most.n")).alias("others")), "node")
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, trees: int = TREES) -> DataFrame:
