@@ -126,3 +126,23 @@ def all_advice(gaps: DataFrame, level_gaps: DataFrame, nexts: DataFrame) -> Data
                                        F.col("vacancy_count").alias("value")))
         .unionByName(nexts.select("user_id", F.lit("next").alias("kind"), "rank", "skill", F.col("score").alias("value")))
     )
+
+
+def explain_advice(advice: DataFrame, profiles: DataFrame, frequency: DataFrame, by_experience: DataFrame, combinations: DataFrame) -> DataFrame:
+    """``user_id, skill, kinds, vacancy_count, pct_of_vacancies, level_count, known_skills, known_counts``: the evidence behind ``all_advice``.
+
+    One row per user and advised skill. ``level_count`` is the skill's demand at the user's target level. ``known_skills`` are the
+    skills of the user that vacancies ask for together with it, most often first, and ``known_counts`` how often.
+    """
+    advised = advice.groupBy("user_id", "skill").agg(F.array_sort(F.collect_set("kind")).alias("kinds"))  # three kinds, already in ASCII order
+    rows = advised.join(_known(profiles), "user_id")
+    pair = rows.select("user_id", "skill", F.explode("known").alias("known_skill"))
+    pair = pair.withColumns({"skill_a": F.least("skill", "known_skill"), "skill_b": F.greatest("skill", "known_skill")})
+    evidence = F.array_sort(F.collect_list(F.struct((-F.col("co_occurrence_count")).alias("n"), "known_skill")))
+    together = pair.join(combinations, ["skill_a", "skill_b"]).groupBy("user_id", "skill").agg(evidence.alias("together"))
+    level = by_experience.select(F.col("experience_name").alias("target_level"), "skill", F.col("vacancy_count").alias("level_count"))
+    rows = rows.drop("known").join(frequency, "skill", "left").join(level, ["target_level", "skill"], "left").join(together, ["user_id", "skill"], "left")
+    listed = lambda of, kind: F.coalesce(F.transform("together", of), F.array().cast(f"array<{kind}>"))
+    return rows.select(
+        "user_id", "skill", "kinds", "vacancy_count", "pct_of_vacancies", "level_count",
+        listed(lambda t: t["known_skill"], "string").alias("known_skills"), listed(lambda t: -t["n"], "bigint").alias("known_counts"))

@@ -169,3 +169,16 @@ def refresh_incremental(silver: DataFrame, bronze: DataFrame, watermark, retire_
     """
     updates, inactive = incremental_changes(bronze, watermark)
     return upsert(silver.select(*SILVER_COLUMNS), updates, "vacancy_id", inactive if retire_archived else None)
+
+
+def drift(kept: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """``vacancy_id, drift, kept_fetched_at, rebuilt_fetched_at``: where ``kept`` silver differs from ``rebuilt`` silver.
+
+    A vacancy is ``lingering`` when only ``kept`` has it, ``missing`` when only ``rebuilt`` has it, and ``outdated`` when
+    the two hold versions of different instants.
+    """
+    side = lambda silver, name: silver.select("vacancy_id", F.col("fetched_at").alias(f"{name}_fetched_at"))
+    both = side(kept, "kept").join(side(rebuilt, "rebuilt"), "vacancy_id", "full_outer")
+    old, new = F.col("kept_fetched_at"), F.col("rebuilt_fetched_at")
+    kind = F.when(new.isNull(), "lingering").when(old.isNull(), "missing").when(~instant(old).eqNullSafe(instant(new)), "outdated")
+    return both.select("vacancy_id", kind.alias("drift"), old, new).where("drift is not null")

@@ -9,13 +9,15 @@ instance, never runs the matcher).
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from talentlake.config import fresh_workspace
+from talentlake.config import fresh_workspace, work_root
 from talentlake.operators import silver as S
 from talentlake.operators import tagging
+from talentlake.plans.layout import Layout
 from talentlake.schemas import SILVER_COLUMNS
 from talentlake.sources import tables
 from talentlake.sources.dictionary import load_dictionary
@@ -62,6 +64,12 @@ class Inputs:
         keep = [c for c in SILVER_COLUMNS if c != "vacancy_id"]
         return tagging.tag(base, self.dictionary, keep=keep, with_parts=with_parts)
 
+    @cached_property
+    def layout(self) -> Layout:
+        """The fixed place of the tables that jobs over this folder replace."""
+        source = hashlib.md5(self.folder.rstrip("/").encode()).hexdigest()[:12]
+        return Layout(f"{work_root(self.spark)}/tables-{source}")
+
     def workspace(self, label: str) -> str:
         """A fresh folder for the tables this run writes."""
         return fresh_workspace(self.spark, label)

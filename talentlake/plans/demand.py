@@ -3,7 +3,7 @@
 Each function takes ``(spark, folder)``: it reads the bronze history and the
 skill dictionary from ``folder``, builds silver by a full refresh, tags every
 vacancy and returns the requested demand table.  Mart queries also replace
-their mart in a fresh workspace under the session's work root and return the
+their mart at its fixed place under the session's work root (see ``plans.layout``) and return the
 mart as written.
 """
 
@@ -16,13 +16,12 @@ from talentlake.operators import association as A
 from talentlake.operators import marts as M
 from talentlake.plans import marts as PM
 from talentlake.plans.context import Inputs
+from talentlake.sources import storage
 
 
 def _mart_job(spark: SparkSession, folder: str, name: str) -> DataFrame:
     inputs = Inputs(spark, folder)
-    tagged = inputs.tagged()
-    plans = PM.build_marts(tagged)
-    return PM.write_mart(spark, plans[name], inputs.workspace("gold") , name)
+    return PM.write_mart(spark, PM.build_mart(inputs.tagged(), name), inputs.layout.gold, name)
 
 
 def skill_frequency(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,11 +96,8 @@ def rebuild_skill_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Tag silver once (written as the vacancy skills table) and replace all
     four marts from it; returns ``mart, rows``."""
     inputs = Inputs(spark, folder)
-    root = inputs.workspace("marts")
-    from talentlake.sources import storage
-
-    tagged = storage.replace_table(spark, inputs.tagged(), f"{root}/silver/tagged_vacancies")
-    marts = PM.rebuild_marts(spark, tagged, f"{root}/gold")
+    tagged = storage.replace_table(spark, inputs.tagged(), inputs.layout.tagged)
+    marts = PM.rebuild_marts(spark, tagged, inputs.layout.gold)
     return PM.mart_row_counts(spark, marts)
 
 

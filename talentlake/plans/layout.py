@@ -11,9 +11,11 @@ class Layout:
 
     * ``landing`` – landed envelope files (``year=/month=/day=/HHMM.json``)
     * ``bronze`` – append-only history, partitioned by ``fetch_date``
+    * ``history`` – the versioned bronze history without repeated rows
     * ``quarantine`` – landed records that could not be loaded
     * ``loaded_files`` – envelope files already loaded into bronze
     * ``silver`` / ``tags`` / ``tagged`` – versioned silver tables
+    * ``keyed_tags`` – skill tags that are updated in part (see ``sources.keyed``)
     * ``tag_state`` – the silver version and dictionary the tags were made from
     * ``gold`` – versioned marts, one folder each
     * ``quality`` – silver test results and failing values
@@ -33,6 +35,14 @@ class Layout:
     def bronze(self) -> str:
         return self._at("bronze/vacancies")
 
+    @property
+    def history(self) -> str:
+        return self._at("bronze/history")
+
+    @property
+    def keyed_tags(self) -> str:
+        return self._at("silver/vacancy_skills_by_key")
+
     @property
     def quarantine(self) -> str:
         return self._at("bronze/quarantine")

@@ -11,6 +11,7 @@ from talentlake.operators import silver as S
 from talentlake.operators import tagging
 from talentlake.operators.association import term_usage, unmatched_structured
 from talentlake.plans.context import Inputs
+from talentlake.plans.refresh import update_tags
 from talentlake.schemas import BRONZE_COLUMNS
 from talentlake.sources import storage
 
@@ -19,9 +20,8 @@ def refresh_silver_full(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild silver from the whole bronze history, replace the silver table
     and check it; returns silver as written."""
     inputs = Inputs(spark, folder)
-    root = inputs.workspace("silver")
-    written = storage.replace_table(spark, inputs.silver, f"{root}/silver/vacancies")
-    Q.record_quality(spark, written, f"{root}/quality")
+    written = storage.replace_table(spark, inputs.silver, inputs.layout.silver)
+    Q.record_quality(spark, written, inputs.layout.quality)
     return written.orderBy("vacancy_id")
 
 
@@ -71,10 +71,9 @@ def description_skill_hits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tag_vacancy_skills(spark: SparkSession, folder: str) -> DataFrame:
-    """Skills of every silver vacancy; writes the vacancy skills table."""
+    """Skills of every silver vacancy; upserts the vacancy skills table."""
     inputs = Inputs(spark, folder)
-    tags = tagging.vacancy_skills(inputs.silver, inputs.dictionary)
-    return storage.replace_table(spark, tags, f"{inputs.workspace('tags')}/silver/vacancy_skills")
+    return update_tags(spark, inputs.layout.keyed_tags, inputs.silver, inputs.dictionary).drop("retagged")
 
 
 def vacancy_skill_long_view(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ through :func:`ad_hoc`, which accepts queries only and caps the rows they return
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,16 +47,62 @@ def ad_hoc(spark: SparkSession, statement: str, max_rows: int = AD_HOC_ROWS) ->
     return spark.sql(f"SELECT * FROM (\n{query}\n)").limit(max_rows)
 
 
-def register_analytics_views(spark: SparkSession, folder: str) -> DataFrame:
-    """Build silver, tag it once (written as a table in a fresh workspace),
-    write the marts and register all seven views; returns ``view_name,
-    rows``."""
+def _only_reads(spark: SparkSession, statement: str) -> bool:
+    """Whether Spark's parser takes the statement for a query, or for a command that only shows something."""
+    plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(statement)
+    logical = "org.apache.spark.sql.catalyst.plans.logical."
+    is_a = lambda kind: spark._jvm.java.lang.Class.forName(logical + kind, True, plan.getClass().getClassLoader()).isInstance(plan)
+    return plan.getClass().getSimpleName().startswith(("Show", "Describe")) or not (is_a("Command") or is_a("ParsedStatement"))
+
+
+def answer_requests(spark: SparkSession, statements: list[str], max_rows: int = 100) -> DataFrame:
+    """``request, status, rows`` for each statement, in order.
+
+    ``refused``: the statement would change data, views or settings, so it isn't run. ``failed``: it is not valid.
+    ``answered``: it gave ``rows`` rows, ``max_rows`` at most.
+    """
+    outcomes = []
+    for number, statement in enumerate(statements, 1):
+        status, rows = "refused", None
+        try:
+            if _only_reads(spark, statement):
+                rows = len(spark.sql(statement).limit(max_rows).collect())  # read in full, as a count would skip faulty columns
+                status = "answered"
+        except PySparkException:
+            status = "failed"
+        outcomes.append((number, status, rows))
+    return spark.createDataFrame(outcomes, "request int, status string, rows bigint")
+
+
+#: Requests as users send them, some of which must not run.
+SAMPLE_REQUESTS = [
+    "SELECT * FROM skill_combinations",
+    "DROP VIEW vacancies",
+    "SELECT experience_id, count(*) AS n FROM vacancies GROUP BY experience_id",
+    "INSERT INTO skill_frequency VALUES ('x', 1, 1.0)",
+    "SELECT no_such_column FROM vacancies",
+    "CREATE OR REPLACE TEMPORARY VIEW vacancies AS SELECT 1 AS n",
+    "SELECT vacancy_id FROM vacancies",
+]
+
+
+def answer_readonly_sql(spark: SparkSession, folder: str, statements: list[str] | None = None) -> DataFrame:
+    """Register the views of ``register_analytics_views`` and answer SQL requests over them without changing anything."""
+    _register(spark, folder)
+    return answer_requests(spark, statements or SAMPLE_REQUESTS)
+
+
+def _register(spark: SparkSession, folder: str) -> None:
+    """Write silver, its tags and the marts at their fixed places and register all seven views."""
     inputs = Inputs(spark, folder)
-    root = inputs.workspace("views")
-    silver = storage.replace_table(spark, inputs.silver, f"{root}/silver/vacancies")
-    tagged = storage.replace_table(spark, inputs.tagged(silver), f"{root}/silver/tagged_vacancies")
-    tags = tagged.select("vacancy_id", "skills")
-    marts = PM.rebuild_marts(spark, tagged, f"{root}/gold")
-    register_views(spark, silver, tags, marts)
+    silver = storage.replace_table(spark, inputs.silver, inputs.layout.silver)
+    tagged = storage.replace_table(spark, inputs.tagged(silver), inputs.layout.tagged)
+    marts = PM.rebuild_marts(spark, tagged, inputs.layout.gold)
+    register_views(spark, silver, tagged.select("vacancy_id", "skills"), marts)
+
+
+def register_analytics_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Build silver, its tags and the marts and register all seven views; returns ``view_name, rows``."""
+    _register(spark, folder)
     rows = [(name, spark.table(name).count()) for name in VIEW_NAMES]
     return spark.createDataFrame(rows, "view_name string, rows bigint")

@@ -36,8 +36,10 @@ def classify_records(records: DataFrame) -> DataFrame:
 
     Valid: the text parses as a JSON object whose ``id`` is a non-null JSON
     string.  Otherwise the reason is ``not_json``, ``not_object`` or
-    ``missing_id``, tested in that order.
+    ``missing_id``, tested in that order. Where a record repeats a key, its last value
+    counts; this is a setting of the session, which is changed here.
     """
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = records.withColumn("_v", J.parse(F.col("record")))
     kind = J.json_type(F.col("_v"))
     id_kind = J.json_type(J.field(F.col("_v"), "$.id"))

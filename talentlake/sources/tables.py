@@ -9,6 +9,7 @@ ENVELOPES = "raw_envelopes"
 SEARCH_PAGES = "search_pages"
 POSTING_DETAILS = "posting_details"
 SKILL_TERMS = "skill_terms"
+NEXT_SKILL_TERMS = "skill_terms_next"
 USER_PROFILES = "user_profiles"
 
 
