@@ -132,7 +132,7 @@ def fit_quality(labelled: DataFrame) -> QualityModel:
         return QualityModel(np.ones(width), np.zeros((2, width)), np.zeros((2, width, width)), np.log(rows / rows.sum()))
     both = totals[0] + totals[1]
     chars, words = both[1], both[2 + len(_KINDS)]
-    usual = (both[2:] + 1e-3 * chars) / np.where(np.arange(len(COUNTS) - 1) > len(_KINDS), max(words, 1), max(chars, 1))
+    usual = (both[2:] + 1e-3 * max(chars, 1)) / np.where(np.arange(len(COUNTS) - 1) > len(_KINDS), max(words, 1), max(chars, 1))
     means, factors, constants = [], [], []
     moments = _totals(labelled.select("counts", "label"), usual)
     rows = sum(m[0] for m in moments.values())

@@ -59,3 +59,10 @@ def test_quality_without_labels_or_with_one_class(spark, odd):
     (score,) = scores(labels)
     assert 0.5 < score < 1
     assert quality_model.score_quality(odd.limit(0), labels, F.lit(True)).count() == 0
+
+
+def test_quality_learnt_from_empty_texts_only(spark):
+    docs = spark.createDataFrame([(1, ""), (2, None), (3, "Some text."), (4, " ")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0), (2, 1)], "doc_id long, label int")
+    scores = [r["score"] for r in quality_model.score_quality(docs, labels, F.lit(True)).collect()]
+    assert len(scores) == 4 and all(0 <= score <= 1 for score in scores)
