@@ -146,6 +146,12 @@ def read_bronze(spark: SparkSession, path: str, since_date=None) -> DataFrame:
     return df.drop(PARTITION_COLUMN, ENVELOPE_COLUMN)
 
 
+def read_loaded(spark: SparkSession, path: str) -> DataFrame:
+    """The bronze rows that came from landed envelopes, without those of an earlier history that bronze started from."""
+    df = spark.read.option("mergeSchema", True).parquet(path)
+    return df.where(F.col(ENVELOPE_COLUMN).isNotNull()).drop(PARTITION_COLUMN, ENVELOPE_COLUMN)
+
+
 def stored_envelopes(spark: SparkSession, path: str, dates: list) -> DataFrame:
     """``object_key`` of the envelopes that have rows in the bronze partitions of ``dates``."""
     rows = spark.read.schema(f"{ENVELOPE_COLUMN} string, {PARTITION_COLUMN} date").parquet(path)
