@@ -20,7 +20,7 @@ from talentlake.llm.text_arrays import text_blocks
 
 UNITS = 8
 SPAN = 48
-SAMPLE_PER_LANGUAGE = 3000
+WINDOWS_PER_LANGUAGE = 3000
 WINDOW_CHARS = 60
 STEPS = 500
 BATCH = 128
@@ -111,7 +111,8 @@ class LanguageNetwork:
             for k, row in enumerate(rows):
                 text = texts[row]
                 start = rng.integers(0, max(len(text) - SPAN, 0) + 1)
-                part = np.frombuffer(text[start : start + SPAN], np.uint8)
+                size = SPAN if k % 2 else rng.integers(1, SPAN + 1)  # half of them shorter, as short documents are
+                part = np.frombuffer(text[start : start + size], np.uint8)
                 data[: len(part), k], valid[: len(part), k] = part, 1
             kept: tuple[list, list] = ([], [])
             p, states = self.positions(data, valid, kept)
@@ -149,20 +150,20 @@ class LanguageNetwork:
         return np.concatenate(found)
 
 
-def fit_languages(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> LanguageNetwork:
-    """Train on ``labelled`` rows (``doc_id, text, lang``): about ``sample`` documents per language, chosen by a hash of
-    the id, with a window of each at a place that the hash picks. Rows with a null or empty text or a null language are left
+def fit_languages(labelled: DataFrame, sample: int = WINDOWS_PER_LANGUAGE) -> LanguageNetwork:
+    """Train on ``labelled`` rows (``doc_id, text, lang``): about ``sample`` windows per language, chosen by a hash from all windows of
+    its whole texts, so that every part of every text can count. Rows with a null or empty text or a null language are left
     out; where none is left, the only language is ``UNKNOWN``."""
-    rows = labelled.where("text != '' and lang is not null")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    rows = labelled.where("text != '' and lang is not null").select("doc_id", "lang", "text", F.ceil(F.length("text") / WINDOW_CHARS).alias("windows"))
+    counts = {r["lang"]: r["windows"] for r in rows.groupBy("lang").agg(F.sum("windows").alias("windows")).collect()}
     if not counts:
         return LanguageNetwork([UNKNOWN])
     share = F.create_map(*[x for lang, n in counts.items() for x in (F.lit(lang), F.lit(min(1.0, sample / n)))])
-    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003))
-    start = 1 + F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - WINDOW_CHARS, F.lit(0)) + 1)
-    chosen = rows.where(chance <= share[F.col("lang")] * 1_000_003).select(
-        "doc_id", "lang", F.col("text").substr(start.cast("int"), F.lit(WINDOW_CHARS)).alias("part")).toPandas().sort_values(["doc_id", "part"])
-    network = LanguageNetwork(sorted(chosen["lang"].unique()))
+    drawn = lambda k: F.pmod(F.xxhash64("doc_id", k), F.lit(1_000_000_007)) < share[F.col("lang")] * 1_000_000_007
+    part = lambda k: F.substring("text", k.cast("int") * WINDOW_CHARS + 1, F.lit(WINDOW_CHARS))
+    parts = F.transform(F.filter(F.sequence(F.lit(0).cast("long"), F.col("windows") - 1), drawn), part)
+    chosen = rows.select("doc_id", "lang", F.posexplode(parts).alias("place", "part")).toPandas().sort_values(["doc_id", "place", "part"])
+    network = LanguageNetwork(sorted(counts))
     network.train([t.encode() for t in chosen["part"]], np.searchsorted(network.languages, chosen["lang"]))
     return network
 
