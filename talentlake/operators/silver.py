@@ -16,6 +16,7 @@ Refresh modes:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,27 +35,34 @@ def fetched_instant(df: DataFrame, column: str = "fetched_at") -> Column:
     return instant(F.col(column))
 
 
-# Rows of one id at the same latest instant that differ are resolved the same
-# way on every run: an active version (``archived`` false) wins, then the row
-# that sorts first on these columns, NULL last.
-TIE_BREAK = ["name", "employer", "salary", "experience", "employment_form", "area", "key_skills",
-             "description", "published_at", "alternate_url", "_query"]
+# What tells apart rows of one id at the same instant where they don't come straight from files; NULL sorts last.
+CONTENTS = ["name", "employer", "salary", "experience", "employment_form", "area", "key_skills",
+            "description", "published_at", "alternate_url", "_query"]
 
 
-def latest_per_key(df: DataFrame, key: str = "id", order: str = "fetched_at", tie_break: list[str] | None = None) -> DataFrame:
+def _tie_break(df: DataFrame) -> list[Column]:
+    """An order of tied rows that is the same on every run.
+
+    Rows of Parquet files have a place there, which costs no column to read; others are told apart by their contents.
+    """
+    try:
+        df.select("_metadata.file_path", "_metadata.row_index")
+    except AnalysisException:
+        return [F.col(c).asc_nulls_last() for c in CONTENTS if c in df.columns]
+    return [F.xxhash64("_metadata.file_path"), F.col("_metadata.row_index")]
+
+
+def latest_per_key(df: DataFrame, key: str = "id", order: str = "fetched_at") -> DataFrame:
     """The row with the latest ``order`` instant for each ``key``.
 
-    Ties at the latest instant prefer an active row, then sort on
-    ``tie_break`` (default :data:`TIE_BREAK`, the columns present).  Planned
+    Of several at that instant an active one (``archived`` false) wins, then any one, the same on every run.  Planned
     as a top-1 window, which Spark limits per key before the shuffle, so a
     hot key does not move all of its rows.
     """
     ordering = [F.coalesce(instant(F.col(order)), _earliest()).desc()]
     if "archived" in df.columns:
         ordering.append(F.col("archived").eqNullSafe(F.lit(False)).desc())
-    columns = TIE_BREAK if tie_break is None else tie_break
-    ordering += [F.col(c).asc_nulls_last() for c in columns if c in df.columns]
-    window = Window.partitionBy(key).orderBy(*ordering)
+    window = Window.partitionBy(key).orderBy(*ordering, *_tie_break(df))
     return df.withColumn("_rn", F.row_number().over(window)).where(F.col("_rn") == 1).drop("_rn")
 
 

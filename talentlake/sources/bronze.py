@@ -5,7 +5,8 @@ Landed records are validated, flattened to one column per top-level key
 Parquet folder partitioned by ``fetch_date`` (the UTC date of the batch
 instant), so incremental refreshes read only the dates at or after their
 watermark.  A key that no earlier batch had becomes a new string column;
-columns a batch lacks are NULL.  Appending the same envelope twice appends
+columns a batch lacks are NULL.  The columns of all batches are kept beside the
+table, so that a read opens no file only to learn them.  Appending the same envelope twice appends
 its rows twice, as the history of loads is kept.  Each stored row also names
 the envelope it came from, so that a load that was stopped can be completed.
 """
@@ -132,15 +133,41 @@ def with_partition(bronze_rows: DataFrame) -> DataFrame:
     return bronze_rows.withColumn(PARTITION_COLUMN, utc_wall_clock(instant(F.col("fetched_at"))).cast("date"))
 
 
+def _columns_path(path: str) -> str:
+    return f"{path.rstrip('/')}_columns"
+
+
+def _stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
+    """The columns of all batches in the bronze folder; None where it does not exist yet."""
+    kept = storage.read_latest(spark, _columns_path(path))
+    if kept is not None:
+        return kept.schema
+    return spark.read.option("mergeSchema", True).parquet(path).schema if storage.exists(spark, path) else None
+
+
 def append_bronze(rows: DataFrame, path: str) -> None:
-    """Append flat bronze rows to the bronze folder at ``path``."""
-    with_partition(rows).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)
+    """Append flat bronze rows to the bronze folder at ``path``.
+
+    New columns are noted before the rows are written, so a load that stops in between leaves none out.
+    """
+    spark, rows = rows.sparkSession, with_partition(rows)
+    before = _stored_schema(spark, path)
+    known = [] if before is None else before.fields
+    names = {f.name for f in known}
+    schema = T.StructType([*known, *[f for f in rows.schema if f.name not in names]])
+    if storage.latest_version(spark, _columns_path(path)) is None or len(schema) > len(known):
+        storage.write_version(spark.createDataFrame([], schema), _columns_path(path))
+    rows.write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)
+
+
+def _batches(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(_stored_schema(spark, path)).parquet(path)
 
 
 def read_bronze(spark: SparkSession, path: str, since_date=None) -> DataFrame:
-    """All appended batches as one relation (schemas merged, without the columns
-    that storage adds); with ``since_date`` only partitions on or after it are read."""
-    df = spark.read.option("mergeSchema", True).parquet(path)
+    """All appended batches as one relation, without the columns that storage adds;
+    with ``since_date`` only partitions on or after it are read."""
+    df = _batches(spark, path)
     if since_date is not None:
         df = df.where(F.col(PARTITION_COLUMN) >= F.lit(since_date).cast("date"))
     return df.drop(PARTITION_COLUMN, ENVELOPE_COLUMN)
@@ -148,8 +175,7 @@ def read_bronze(spark: SparkSession, path: str, since_date=None) -> DataFrame:
 
 def read_loaded(spark: SparkSession, path: str) -> DataFrame:
     """The bronze rows that came from landed envelopes, without those of an earlier history that bronze started from."""
-    df = spark.read.option("mergeSchema", True).parquet(path)
-    return df.where(F.col(ENVELOPE_COLUMN).isNotNull()).drop(PARTITION_COLUMN, ENVELOPE_COLUMN)
+    return _batches(spark, path).where(F.col(ENVELOPE_COLUMN).isNotNull()).drop(PARTITION_COLUMN, ENVELOPE_COLUMN)
 
 
 def stored_envelopes(spark: SparkSession, path: str, dates: list) -> DataFrame:
