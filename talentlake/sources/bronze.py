@@ -160,8 +160,40 @@ def append_bronze(rows: DataFrame, path: str) -> None:
     rows.write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)
 
 
+def _within(start: int, end: int) -> Column:
+    """Whether a row's batch instant lies from ``start`` up to ``end``, in epoch microseconds."""
+    at = F.unix_micros(instant(F.col("fetched_at")))
+    return F.coalesce((at >= start) & (at < end), F.lit(False))
+
+
+def _withdrawn(spark: SparkSession, path: str) -> list[tuple[int, int]]:
+    """The withdrawn periods, one for each call of :func:`withdraw`."""
+    noted = storage.read_latest(spark, f"{path.rstrip('/')}_withdrawn")
+    return [] if noted is None else [(r["start"], r["end"]) for r in noted.collect()]
+
+
+def withdraw(spark: SparkSession, path: str, start: int, end: int) -> None:
+    """Take all batches from ``start`` up to ``end`` (epoch microseconds) out of the bronze table at ``path``.
+
+    The period is noted beside the table and no read returns its rows any more. No file is rewritten, and the batches'
+    envelopes still count as loaded, so a later load doesn't bring them back. Streams read the files themselves and still see them.
+    """
+    periods = _withdrawn(spark, path)
+    if (start, end) not in periods:
+        noted = spark.createDataFrame([*periods, (start, end)], "start long, end long").coalesce(1)
+        storage.write_version(noted, f"{path.rstrip('/')}_withdrawn")
+
+
+def read_withdrawn(spark: SparkSession, path: str, start: int, end: int) -> DataFrame:
+    """The rows that :func:`withdraw` takes out for this period."""
+    return spark.read.schema(_stored_schema(spark, path)).parquet(path).where(_within(start, end)).drop(PARTITION_COLUMN, ENVELOPE_COLUMN)
+
+
 def _batches(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(_stored_schema(spark, path)).parquet(path)
+    rows = spark.read.schema(_stored_schema(spark, path)).parquet(path)
+    for start, end in _withdrawn(spark, path):
+        rows = rows.where(~_within(start, end))
+    return rows
 
 
 def read_bronze(spark: SparkSession, path: str, since_date=None) -> DataFrame:
