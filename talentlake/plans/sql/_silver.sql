@@ -1,5 +1,5 @@
 -- Silver of a full refresh: newest version per id by batch instant (ties: active first, then
--- content order, NULL last), active only, 21 columns.
+-- any one), active only, 21 columns.
 bronze_ts AS (
     SELECT *, TRY_CAST(fetched_at AS TIMESTAMPTZ) AS _ts FROM bronze_vacancies
 ),
@@ -7,9 +7,7 @@ latest AS (
     SELECT * FROM bronze_ts
     QUALIFY row_number() OVER (
         PARTITION BY id
-        ORDER BY _ts DESC NULLS LAST, (archived IS NOT DISTINCT FROM false) DESC,
-                 name, employer, salary, experience, employment_form, area, key_skills,
-                 description, published_at, alternate_url, _query
+        ORDER BY _ts DESC NULLS LAST, (archived IS NOT DISTINCT FROM false) DESC
     ) = 1
 ),
 flat AS (
