@@ -16,6 +16,10 @@ No employer's vacancies are paired off all against all:
    reaches ``t`` share a shingle among the first ``|s| - ceil(t * |s|) + 1``
    of each; pairs whose sizes rule the threshold out are dropped too;
 3. candidates are verified with the exact intersection of their sets.
+
+A row of shingles counts as small in Spark's size estimates, however many it
+holds. The joins on sets and shingles therefore ask for a sort-merge join, so
+that none of these tables is sent to the driver and to every executor.
 """
 
 from __future__ import annotations
@@ -71,7 +75,7 @@ def repost_links(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     ).checkpoint(eager=True)
     # 1. identical sets: every member links to the set's smallest id.
     sets = usable.groupBy("employer_name", "set").agg(F.min("vacancy_id").alias("rep"))
-    same = usable.join(sets, ["employer_name", "set"]).where(F.col("vacancy_id") != F.col("rep")).select(
+    same = usable.join(sets.hint("merge"), ["employer_name", "set"]).where(F.col("vacancy_id") != F.col("rep")).select(
         F.col("vacancy_id").alias("src"), F.col("rep").alias("dst")
     )
     sets = sets.select("rep", "employer_name", "set", F.size("set").alias("size")).checkpoint(eager=True)
@@ -79,7 +83,7 @@ def repost_links(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     # 2. candidates by prefix filtering, shingles ordered rarest first.
     tokens = sets.select("rep", "employer_name", "size", F.explode("set").alias("token"))
     df = tokens.groupBy("employer_name", "token").agg(F.count(F.lit(1)).alias("_df"))
-    ranked = tokens.join(df, ["employer_name", "token"]).withColumn(
+    ranked = tokens.join(df.hint("merge"), ["employer_name", "token"]).withColumn(
         "_rank", F.row_number().over(Window.partitionBy("rep").orderBy("_df", "token"))
     )
     prefix = ranked.where(F.col("_rank") <= _prefix_length(F.col("size"), threshold)).select(
@@ -89,7 +93,7 @@ def repost_links(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     b = prefix.select(F.col("rep").alias("rep_b"), "employer_name", "token", F.col("size").alias("size_b"))
     sizes_fit = F.least("size_a", "size_b") >= F.lit(threshold) * F.greatest("size_a", "size_b") - F.lit(_SLACK)
     candidates = (
-        a.join(b, ["employer_name", "token"])
+        a.join(b.hint("merge"), ["employer_name", "token"])
         .where((F.col("rep_a") < F.col("rep_b")) & sizes_fit)
         .select("rep_a", "rep_b")
         .distinct()
@@ -98,7 +102,7 @@ def repost_links(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     # 3. exact verification.
     set_a = sets.select(F.col("rep").alias("rep_a"), F.col("set").alias("set_a"))
     set_b = sets.select(F.col("rep").alias("rep_b"), F.col("set").alias("set_b"))
-    verified = candidates.join(set_a, "rep_a").join(set_b, "rep_b")
+    verified = candidates.join(set_a.hint("merge"), "rep_a").join(set_b.hint("merge"), "rep_b")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - shared
     similar = verified.where(shared.cast("double") / union >= F.lit(threshold)).select(
