@@ -10,9 +10,11 @@ knows ``m`` skills finds the first ``k`` unknown skills within the first
 an integer sequence: no user-by-candidate product is formed.
 
 Co-occurrence advice is a sparse product: each known skill is joined with its
-partners in the pair mart (both directions), scores are summed per
-``(user, candidate)`` with a partial aggregate, known skills are removed with
-an anti-join, and a per-user top-k window keeps ``k`` rows.
+partners in the pair mart (both directions), known skills are left out, scores
+are summed per ``(user, candidate)`` and a per-user top-k window keeps ``k``
+rows. Users are dealt over the tasks first, so that with a pair mart small enough
+to broadcast their many candidates are summed and ranked where they arise and
+never shuffled.
 """
 
 from __future__ import annotations
@@ -20,10 +22,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from talentlake.config import checkpoint_dir
 from talentlake.functions.skills import known_skills
 
 BROADCAST_ROW_LIMIT = 200_000
 
+# Users whose candidates one task sums up at a time, some hundred each.
+USERS_PER_TASK = 10_000
+
 
 def _known(profiles: DataFrame) -> DataFrame:
     return profiles.select("user_id", "target_level", known_skills(F.col("skills")).alias("known"))
@@ -103,16 +109,21 @@ def next_skills(profiles: DataFrame, combinations: DataFrame, k: int = 5) -> Dat
     the highest summed co-occurrence with the known ones (score > 0), ties by
     skill name."""
     users = _known(profiles).select("user_id", "known")
-    known = users.select("user_id", F.explode_outer("known").alias("known_skill")).where(
+    tasks = users.count() // USERS_PER_TASK + 1
+    known = users.repartition(tasks, "user_id").select("user_id", "known", F.explode_outer("known").alias("known_skill")).where(
         F.col("known_skill").isNotNull()
     )
+    checkpoint_dir(profiles.sparkSession)
+    combinations = combinations.checkpoint()
     partners = combinations.select(
         F.col("skill_a").alias("known_skill"), F.col("skill_b").alias("skill"), F.col("co_occurrence_count").alias("w")
     ).unionByName(combinations.select(
         F.col("skill_b").alias("known_skill"), F.col("skill_a").alias("skill"), F.col("co_occurrence_count").alias("w")
     ))
-    scored = known.join(partners, "known_skill").groupBy("user_id", "skill").agg(F.sum("w").cast("long").alias("score"))
-    unknown = scored.join(known.withColumnRenamed("known_skill", "skill"), ["user_id", "skill"], "left_anti")
+    partners = _maybe_broadcast(partners, 2 * combinations.count())
+    unknown = known.join(partners, "known_skill").where(~F.array_contains("known", F.col("skill"))).groupBy("user_id", "skill").agg(
+        F.sum("w").cast("long").alias("score")
+    )
     window = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("skill"))
     top = unknown.where(F.col("score") > 0).withColumn("rank", F.row_number().over(window).cast("int"))
     return top.where(F.col("rank") <= k).select("user_id", "rank", "skill", "score").orderBy("user_id", "rank")

@@ -9,6 +9,7 @@ from itertools import combinations
 import pandas as pd
 import pytest
 
+from talentlake.operators import recommend as R
 from talentlake.plans import advice, demand, history_jobs, silver_layer
 from talentlake.plans.context import Inputs
 
@@ -116,3 +117,12 @@ def test_top_k_and_totals(spark, folder, demand_tables):
     freq, _ = demand_tables
     top = [tuple(r) for r in demand.top_k_skills(spark, folder).select("skill", "vacancy_count").collect()]
     assert top == [(s, freq[s]) for s in sorted(freq, key=lambda s: (-freq[s], s))[:10]]
+
+
+def test_next_skills_shuffle_no_candidates(spark):
+    profiles = spark.createDataFrame([(1, ["A", "b"], None), (2, None, None)], "user_id long, skills array<string>, target_level string")
+    pairs = spark.createDataFrame([("a", "b", 9), ("a", "c", 2), ("b", "c", 3), ("b", "d", 4)], "skill_a string, skill_b string, co_occurrence_count long")
+    advised = R.next_skills(profiles, pairs)
+    assert "hashpartitioning(user_id#" in (plan := advised._jdf.queryExecution().executedPlan().toString())
+    assert not [line for line in plan.splitlines() if "hashpartitioning(user_id#" in line and ", skill#" in line.split("hashpartitioning")[1]]
+    assert [tuple(r) for r in advised.collect()] == [(1, 1, "c", 5), (1, 2, "d", 4)]
