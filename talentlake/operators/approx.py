@@ -52,13 +52,11 @@ def frequent_pairs(tagged: DataFrame, frequency: DataFrame, total: int, min_supp
     ``min_support * total`` vacancies.
 
     Skills below the threshold are removed from every list before pairs are
-    formed; the remaining skills are few (at most the summed list length
-    over the threshold), so they are joined by broadcast when small.
+    formed; the remaining skills are few (at most the mean list length over
+    ``min_support``), so every task gets them as one list.
     """
     threshold = min_support * total
-    frequent = frequency.where(F.col("vacancy_count") >= F.lit(threshold)).select("skill")
-    exploded = tagged.select("vacancy_id", F.explode("skills").alias("skill"))
-    kept = exploded.join(frequent, "skill", "left_semi")
-    pruned = kept.groupBy("vacancy_id").agg(F.collect_set("skill").alias("skills"))
+    frequent = frequency.where(F.col("vacancy_count") >= F.lit(threshold)).agg(F.collect_set("skill").alias("_frequent"))
+    pruned = tagged.crossJoin(F.broadcast(frequent)).select("vacancy_id", F.array_intersect("skills", "_frequent").alias("skills"))
     counts = skill_pairs(pruned).groupBy("skill_a", "skill_b").agg(F.count(F.lit(1)).alias("est_count"))
     return counts.where(F.col("est_count") >= F.lit(threshold))

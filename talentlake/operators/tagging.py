@@ -34,13 +34,15 @@ def clean_descriptions(silver: DataFrame, keep: list[str] | None = None) -> Data
 
 
 def term_hits(text: Column, terms: list[tuple[int, str, str]]) -> Column:
-    """Distinct dictionary terms found in ``text``, in dictionary order."""
+    """Distinct dictionary terms found in ``text``, in dictionary order.
+
+    A whole word is also a substring, so its pattern is only tried where the text contains the term."""
     if not terms:
         return _empty()
     rules = [{"term": term, "pattern": word_pattern(term) if kind == "word" else None} for _, term, kind in terms]
     dictionary = F.from_json(F.lit(json.dumps(rules)), "array<struct<term:string,pattern:string>>")
-    found = F.filter(dictionary, lambda rule: F.when(rule["pattern"].isNull(), F.contains(text, rule["term"]))
-                     .otherwise(F.rlike(text, rule["pattern"])))
+    found = F.filter(dictionary, lambda rule: F.contains(text, rule["term"])
+                     & (rule["pattern"].isNull() | F.rlike(text, rule["pattern"])))
     return F.transform(found, lambda rule: rule["term"])
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from talentlake.config import checkpoint_dir
 from talentlake.operators import approx as AP
 from talentlake.operators import association as A
 from talentlake.operators import graph as G
@@ -39,7 +40,8 @@ def approx_salary_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_skill_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Co-occurrence counts of the frequent skill pairs."""
-    tagged = Inputs(spark, folder).tagged()
+    checkpoint_dir(spark)
+    tagged = Inputs(spark, folder).tagged().select("vacancy_id", "skills").checkpoint()  # read twice, tagged once
     total = tagged.count()
     return AP.frequent_pairs(tagged, M.skill_frequency(tagged, total), total, PAIR_SUPPORT)
 

@@ -11,7 +11,9 @@ import numpy as np
 import pytest
 import regex
 
+from talentlake.operators import approx as AP
 from talentlake.operators import graph as G
+from talentlake.operators import marts as M
 from talentlake.operators import reposts as RP
 from talentlake.plans import network, views
 from talentlake.plans.context import Inputs
@@ -210,3 +212,10 @@ def test_repost_links_broadcast_no_shingles(spark):
     links = RP.repost_links(docs)
     assert "BroadcastHashJoin" not in links._jdf.queryExecution().executedPlan().toString()
     assert [tuple(r) for r in links.collect()] == [("v2", "v1")]
+
+
+def test_frequent_pairs_shuffle_no_skill_lists(spark):
+    tagged = spark.createDataFrame([("1", ["a", "b", "rare"]), ("2", ["b", "a"]), ("3", [])], "vacancy_id string, skills array<string>")
+    pairs = AP.frequent_pairs(tagged, M.skill_frequency(tagged, 3), 3, 0.5)
+    assert "hashpartitioning(vacancy_id" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in pairs.collect()] == [("a", "b", 2)]
