@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from talentlake.functions.numeric import pct
 from talentlake.functions.time import instant, utc_wall_clock
+from talentlake.operators import marts as M
 from talentlake.operators import silver as S
 from talentlake.operators import tagging
 from talentlake.sources.dictionary import distinct_terms
@@ -46,7 +47,7 @@ def skill_demand_history(bronze: DataFrame, dictionary: DataFrame) -> DataFrame:
         return rows.select(*key, F.explode(ends).alias("end")).select(*key, "end.*").where("month is not null")
 
     until = F.lit(last).cast("date")
-    skills = _standing(changes(tagged.select("month", "until", F.explode("skills").alias("skill")), "skill"), until, "skill")
+    skills = _standing(changes(M.explode_skills(tagged, "month", "until"), "skill"), until, "skill")
     totals = _standing(changes(held.select("month", "until", F.lit(0).alias("all")), "all"), until, "all")  # one row per month
     both = skills.join(totals.select("month", F.col("count").alias("total")), "month")
     return both.select("month", "skill", F.col("count").alias("vacancy_count"), "total", pct(F.col("count"), F.col("total")).alias("pct_of_vacancies"))

@@ -126,3 +126,9 @@ def test_next_skills_shuffle_no_candidates(spark):
     assert "hashpartitioning(user_id#" in (plan := advised._jdf.queryExecution().executedPlan().toString())
     assert not [line for line in plan.splitlines() if "hashpartitioning(user_id#" in line and ", skill#" in line.split("hashpartitioning")[1]]
     assert [tuple(r) for r in advised.collect()] == [(1, 1, "c", 5), (1, 2, "d", 4)]
+
+
+
+def test_demand_history_tags_each_version_once(spark, sf_small):
+    plan = history_jobs.skill_demand_history(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "size(array_distinct(" not in plan  # a filter that would tag all texts a second time
