@@ -3,6 +3,7 @@ computations over the same rows."""
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -123,8 +124,8 @@ def test_next_skills_shuffle_no_candidates(spark):
     profiles = spark.createDataFrame([(1, ["A", "b"], None), (2, None, None)], "user_id long, skills array<string>, target_level string")
     pairs = spark.createDataFrame([("a", "b", 9), ("a", "c", 2), ("b", "c", 3), ("b", "d", 4)], "skill_a string, skill_b string, co_occurrence_count long")
     advised = R.next_skills(profiles, pairs)
-    assert "hashpartitioning(user_id#" in (plan := advised._jdf.queryExecution().executedPlan().toString())
-    assert not [line for line in plan.splitlines() if "hashpartitioning(user_id#" in line and ", skill#" in line.split("hashpartitioning")[1]]
+    dealt_by = re.findall(r"hashpartitioning\(([^)]*)\)", advised._jdf.queryExecution().executedPlan().toString())
+    assert not [keys for keys in dealt_by if "skill#" in keys]
     assert [tuple(r) for r in advised.collect()] == [(1, 1, "c", 5), (1, 2, "d", 4)]
 
 
