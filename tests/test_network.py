@@ -205,11 +205,12 @@ def test_views_are_registered_and_read_only(spark, data_root):
     assert spark.table("vacancies").count() == counts["vacancies"]
 
 
-def test_repost_links_broadcast_no_shingles(spark):
-    # Short rows that hold many shingles: Spark takes each such table for a small one.
-    docs = spark.createDataFrame([("v1", "acme", ["a b c", "b c d"]), ("v2", "acme", ["a b c", "b c d"])],
+def test_repost_links_broadcast_no_shingles(spark, scratch_dir):
+    # A small file can hold many shingles: Spark takes each table made from it for a small one.
+    made = spark.createDataFrame([("v1", "acme", ["a b c", "b c d"]), ("v2", "acme", ["a b c", "b c d"])],
                                  "vacancy_id string, employer_name string, shingles array<string>")
-    links = RP.repost_links(docs)
+    made.write.parquet(f"{scratch_dir}/docs")
+    links = RP.repost_links(spark.read.parquet(f"{scratch_dir}/docs"))
     assert "BroadcastHashJoin" not in links._jdf.queryExecution().executedPlan().toString()
     assert [tuple(r) for r in links.collect()] == [("v2", "v1")]
 
