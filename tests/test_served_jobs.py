@@ -91,6 +91,13 @@ def test_matches_equal_a_search_through_all_vacancies(spark, inputs, tagged):
     assert vacancy_matches(profiles.limit(0), tagged).count() == 0
 
 
+def test_matches_are_the_same_however_searches_and_lists_are_dealt_into_blocks(spark, inputs, tagged):
+    profiles = inputs.profiles.select("user_id", "skills", "target_level")
+    whole = vacancy_matches(profiles, tagged, 3).collect()
+    assert whole
+    assert_same_rows(vacancy_matches(profiles, tagged, 3, searches_per_block=40, lists_per_block=7).collect(), whole)
+
+
 def test_explanations_give_the_counts_that_advice_was_summed_from(spark, inputs):
     found = advice.skill_advice_explanations(spark, inputs.folder).collect()
     given = defaultdict(dict)
