@@ -8,6 +8,8 @@ several fields of one object cost a single parse.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,11 @@ from pyspark.sql import functions as F
 _NUMBER_TYPE = "decimal(38,18)"
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed a single time however often ``use`` reads it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def parse(text: Column) -> Column:
     """Parse JSON text into a variant; NULL for NULL or unparseable text.
 
@@ -25,8 +32,12 @@ def parse(text: Column) -> Column:
     """
     mark = F.md5(text.cast("binary"))
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
-    whole = (F.try_variant_get(pair, "$[1]", "string") == mark) & F.try_variant_get(pair, "$[2]", "variant").isNull()
-    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
+
+    def first(pair: Column) -> Column:
+        whole = (F.try_variant_get(pair, "$[1]", "string") == mark) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+        return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
+
+    return once(pair, first)
 
 
 def json_type(value: Column) -> Column:

@@ -16,15 +16,17 @@ def key_skill_names(key_skills: Column) -> Column:
     list is empty.  NULL, empty, unparseable text (``NaN``) and JSON that is
     not an array (a bare object) give an empty list.  Never NULL.
     """
-    elements = F.try_variant_get(J.parse(key_skills), "$", "array<variant>")
-    objects = F.filter(elements, lambda e: J.is_object(e))
-    well_formed = F.forall(
-        objects, lambda e: F.coalesce(J.json_type(J.field(e, "$.name")) == "STRING", F.lit(False))
-    )
-    names = F.transform(objects, lambda e: F.lower(J.json_str(e, "$.name")))
-    return F.when(F.coalesce(well_formed, F.lit(False)), names).otherwise(
-        F.array().cast("array<string>")
-    )
+
+    def names(objects: Column) -> Column:
+        well_formed = F.forall(
+            objects, lambda e: F.coalesce(J.json_type(J.field(e, "$.name")) == "STRING", F.lit(False))
+        )
+        return F.when(F.coalesce(well_formed, F.lit(False)), F.transform(objects, lambda e: F.lower(J.json_str(e, "$.name")))).otherwise(
+            F.array().cast("array<string>")
+        )
+
+    elements = J.once(key_skills, lambda text: F.try_variant_get(J.parse(text), "$", "array<variant>"))
+    return J.once(F.filter(elements, lambda e: J.is_object(e)), names)
 
 
 def merge_skills(first: Column, second: Column) -> Column:

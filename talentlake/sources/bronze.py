@@ -39,9 +39,12 @@ def classify_records(records: DataFrame) -> DataFrame:
     string.  Otherwise the reason is ``not_json``, ``not_object`` or
     ``missing_id``, tested in that order. Where a record repeats a key, its last value
     counts; this is a setting of the session, which is changed here.
+
+    ``_v`` comes from a generator, so that a filter on ``reason`` reads the parsed record; an
+    expression would be put into the filter and parse the text again for each of its uses.
     """
     records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed = records.withColumn("_v", J.parse(F.col("record")))
+    parsed = records.select("*", F.explode(F.array(J.parse(F.col("record")))).alias("_v"))
     kind = J.json_type(F.col("_v"))
     id_kind = J.json_type(J.field(F.col("_v"), "$.id"))
     reason = (
@@ -156,7 +159,8 @@ def append_bronze(rows: DataFrame, path: str) -> None:
     names = {f.name for f in known}
     schema = T.StructType([*known, *[f for f in rows.schema if f.name not in names]])
     if storage.latest_version(spark, _columns_path(path)) is None or len(schema) > len(known):
-        storage.write_version(spark.createDataFrame([], schema), _columns_path(path))
+        nothing = spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+        storage.write_version(nothing, _columns_path(path))
     rows.write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)
 
 
@@ -222,4 +226,4 @@ def bronze_columns(spark: SparkSession, path: str) -> list[str]:
     """Columns of the bronze folder (the core columns when it is absent)."""
     if not storage.exists(spark, path):
         return list(BRONZE_COLUMNS)
-    return [c for c in read_bronze(spark, path).columns]
+    return [c for c in _stored_schema(spark, path).names if c not in (PARTITION_COLUMN, ENVELOPE_COLUMN)]

@@ -91,7 +91,7 @@ def read_latest(spark: SparkSession, path: str, schema=None) -> DataFrame | None
 def replace_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` by ``df`` and return the new version."""
     folder = write_version(df, path)
-    return spark.read.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def rename_replacing(spark: SparkSession, source: str, target: str) -> None:

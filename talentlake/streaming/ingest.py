@@ -33,6 +33,7 @@ from talentlake.sources.envelopes import literal_pattern, scan_envelopes
 from talentlake.streaming import sketches
 
 ENVELOPE_TABLE_SCHEMA = "object_key string, fetched_at string, data array<string>"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def envelope_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -92,21 +93,31 @@ def posting_versions(envelopes: DataFrame) -> DataFrame:
 
 
 def start_posting_dedup(spark: SparkSession, envelopes: DataFrame, output: str, checkpoint: str,
-                        trigger: dict | None = None) -> StreamingQuery:
-    """Write each posting version once to the Parquet folder ``output``."""
+                        trigger: dict | None = None, partitions: int | None = None) -> StreamingQuery:
+    """Write each posting version once to the Parquet folder ``output``.
+
+    The seen versions are kept in ``partitions`` parts, by default one for each core of the cluster. Every
+    micro-batch saves all parts and writes a file for each, whatever it holds, so many small ones
+    cost more than the postings. The first start on a checkpoint fixes their number.
+    """
     unique = posting_versions(envelopes).dropDuplicates(["id", "fetched_ts"])
     writer = (
         unique.writeStream.format("parquet").outputMode("append")
         .option("path", output).option("checkpointLocation", checkpoint)
     )
-    return _run(writer, trigger)
+    before = spark.conf.get(PARTITIONS_SETTING)
+    spark.conf.set(PARTITIONS_SETTING, str(partitions or spark.sparkContext.defaultParallelism))
+    try:
+        return _run(writer, trigger)  # a query keeps the settings it was started with
+    finally:
+        spark.conf.set(PARTITIONS_SETTING, before)
 
 
 def skill_mentions(envelopes: DataFrame) -> DataFrame:
     """One row per structured key-skill name of each valid record (``skill``)."""
     valid = B.classify_records(scan_envelopes(envelopes)).where(F.col("reason").isNull())
     names = key_skill_names(B.field_text(F.col("_v"), "key_skills"))
-    return valid.select(F.explode(names).alias("skill"))
+    return valid.select(names.alias("names")).select(F.explode("names").alias("skill"))
 
 
 def start_top_skills(spark: SparkSession, envelopes: DataFrame, summary_root: str, checkpoint: str,

@@ -10,7 +10,8 @@ from collections import Counter
 from talentlake.plans import ingest as I
 from talentlake.plans.layout import Layout
 from talentlake.sources import bronze as B
-from talentlake.sources.envelopes import read_envelope_files, write_envelope_files
+from talentlake.sources import storage
+from talentlake.sources.envelopes import read_envelope_files, scan_envelopes, write_envelope_files
 from talentlake.streaming import ingest as SI
 from talentlake.streaming import sketches
 
@@ -99,3 +100,38 @@ def test_summary_merge_keeps_heavy_hitters(spark):
     merged = {r["skill"]: r["count"] for r in sketches.merge(summary, counts, 3).collect()}
     assert set(merged) <= {"a", "b", "c", "d"} and len(merged) <= 3
     assert 60 - 70 / 4 <= merged["a"] <= 60
+
+
+def test_seen_versions_are_kept_in_as_many_parts_as_cores(spark, scratch_dir):
+    landing, out, checkpoint = f"{scratch_dir}/landing", f"{scratch_dir}/postings", f"{scratch_dir}/cp"
+    _land_first(spark, landing)
+    before = spark.conf.get(SI.PARTITIONS_SETTING)
+    spark.conf.set(SI.PARTITIONS_SETTING, "97")
+    try:
+        SI.start_posting_dedup(spark, SI.envelope_stream(spark, landing), out, checkpoint).awaitTermination()
+        assert spark.conf.get(SI.PARTITIONS_SETTING) == "97"
+    finally:
+        spark.conf.set(SI.PARTITIONS_SETTING, before)
+    parts = [name for name in storage.list_names(spark, f"{checkpoint}/state/0") if name.isdigit()]
+    assert len(parts) == spark.sparkContext.defaultParallelism
+
+
+def test_filter_on_reason_does_not_parse_again(spark):
+    envelopes = spark.range(1).selectExpr("'a' as object_key", "'b' as fetched_at", "array(cast(id as string)) as data")
+    valid = B.classify_records(scan_envelopes(envelopes)).where("reason is null")
+    plan = valid._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "parse" in line.lower()]
+
+
+def test_counts_are_worked_out_once_for_each_fold(spark, scratch_dir):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    counts = spark.createDataFrame([("a", 3), ("b", 1)], sketches.SUMMARY_SCHEMA).mapInArrow(count, sketches.SUMMARY_SCHEMA)
+    sketches.fold_counts(spark, f"{scratch_dir}/top", counts, 0, 10)
+    assert {r["skill"]: r["count"] for r in sketches.read_summary(spark, f"{scratch_dir}/top").collect()} == {"a": 3, "b": 1}
+    assert seen.value == 2
