@@ -18,6 +18,7 @@ batch after a crash writes the same summary again.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +48,7 @@ def read_summary(spark: SparkSession, root: str, before: int | None = None) -> D
     when there is none."""
     ids = [b for b in _batches(spark, root) if before is None or b < before]
     if not ids:
-        return spark.createDataFrame([], SUMMARY_SCHEMA)
+        return spark.range(0).selectExpr("cast(null as string) as skill", "id as count")
     return storage.read_latest(spark, _folder(root, ids[-1]))
 
 
@@ -65,9 +66,13 @@ def merge(summary: DataFrame, counts: DataFrame, capacity: int) -> DataFrame:
 
 def fold_counts(spark: SparkSession, root: str, counts: DataFrame, batch_id: int, capacity: int) -> None:
     """Write the summary after ``batch_id``: the previous one merged with
-    ``counts``."""
-    merged = merge(read_summary(spark, root, before=batch_id), counts, capacity)
-    storage.write_version(merged.coalesce(1), _folder(root, batch_id))
+    ``counts``, which are kept meanwhile, as the merge reads them twice."""
+    counts = counts.coalesce(spark.sparkContext.defaultParallelism).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        merged = merge(read_summary(spark, root, before=batch_id), counts, capacity)
+        storage.write_version(merged.coalesce(1), _folder(root, batch_id))
+    finally:
+        counts.unpersist()
 
 
 def top(summary: DataFrame, k: int) -> DataFrame:
