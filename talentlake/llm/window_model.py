@@ -177,8 +177,9 @@ class WindowNetwork:
         if rate:
             back *= 1 - h * h
             self.hidden -= back.sum(0)
-            for table, side in zip(self.sides, around, strict=True):
-                np.subtract.at(table, side, back)
+            for table, side in zip(self.sides, around, strict=True):  # NumPy is several times faster with single numbers than with rows
+                cells = side.astype(np.int64)[:, None] * UNITS + np.arange(UNITS)
+                np.subtract.at(table.reshape(-1), cells.ravel(), back.ravel())
         return at, found
 
     def log_probabilities(self, classes: np.ndarray, at: np.ndarray) -> np.ndarray:
