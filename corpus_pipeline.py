@@ -18,10 +18,8 @@ from talentlake.sources.tables import read_table
 def with_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose text has a language; those without any letter go. A missing ``lang`` is filled in."""
     network = language_id.fit_languages(docs)
-    whole = docs.select(F.struct(*docs.columns).alias("doc_id"), "text")  # rows stay whole, so that none needs an id to be found again
-    known = language_id.identify_languages(whole, network).where("lang_pred != 'und'")
-    value = lambda c: F.col("doc_id")[c]
-    return known.select(*[(F.coalesce(value(c), "lang_pred") if c == "lang" else value(c)).alias(c) for c in docs.columns])
+    known = language_id.identify_languages(docs, network, keep=docs.columns).where("lang_pred != 'und'")
+    return known.select(*[F.coalesce(c, "lang_pred").alias(c) if c == "lang" else c for c in docs.columns])
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ trained in numpy by backpropagation through time on windows of a bounded sample
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,9 @@ STEPS = 500
 BATCH = 128
 BLOCK_BYTES = 3 << 16
 
+#: Stretches read side by side. Their states are a worker's largest arrays, about 5 kB for each stretch.
+SEQUENCES = 2048
+
 #: Weights of one direction: per byte, from the last state, and the state's part in the candidate.
 Direction = dict[str, np.ndarray]
 
@@ -138,8 +141,8 @@ class LanguageNetwork:
             owner = np.repeat(np.arange(len(sizes)), spans)
             start = block.offsets[owner] + SPAN * (np.arange(len(owner)) - np.repeat(np.cumsum(spans) - spans, spans))
             sums = np.zeros((len(sizes), len(self.languages)))
-            for k in range(0, len(start), 2 * BLOCK_BYTES // SPAN):
-                some = slice(k, k + 2 * BLOCK_BYTES // SPAN)
+            for k in range(0, len(start), SEQUENCES):
+                some = slice(k, k + SEQUENCES)
                 at = np.arange(SPAN)[:, None] + start[some]
                 valid = (at < block.offsets[owner[some] + 1]).astype(np.float32)
                 p, _ = self.positions(block.data.take(at, mode="clip"), valid)
@@ -168,22 +171,23 @@ def fit_languages(labelled: DataFrame, sample: int = WINDOWS_PER_LANGUAGE) -> La
     return network
 
 
-def identify_languages(docs: DataFrame, network: LanguageNetwork) -> DataFrame:
-    """``doc_id, lang_pred, score`` for every row of ``docs``: the likeliest language and its pooled probability.
+def identify_languages(docs: DataFrame, network: LanguageNetwork, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep``, ``lang_pred`` and ``score`` for every row of ``docs``: the likeliest language and its pooled probability.
 
     A null text or one without a letter gives ``und`` and 0.
     """
+    keep = list(keep)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array(network.languages, object)
         for batch in batches:
             p = network.documents(batch["text"])
-            letters = batch["letters"].to_numpy(zero_copy_only=False)
+            letters = batch["_letters"].to_numpy(zero_copy_only=False)
             best = p.argmax(1) if len(p) else np.zeros(0, int)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(np.where(letters, names[best], "und"), pa.string()), pa.array(np.where(letters, p.max(1, initial=0).clip(0, 1), 0.0))],
-                ["doc_id", "lang_pred", "score"])
+                [*[batch[c] for c in keep], pa.array(np.where(letters, names[best], "und"), pa.string()), pa.array(np.where(letters, p.max(1, initial=0).clip(0, 1), 0.0))],
+                [*keep, "lang_pred", "score"])
 
-    found = T.StructType().add("doc_id", docs.schema["doc_id"].dataType).add("lang_pred", "string").add("score", "double")
-    letters = F.coalesce(F.col("text").rlike("\\p{L}"), F.lit(False)).alias("letters")
-    return docs.select("doc_id", "text", letters).mapInArrow(identify, found)
+    found = T.StructType([T.StructField(c, docs.schema[c].dataType) for c in keep]).add("lang_pred", "string").add("score", "double")
+    letters = F.coalesce(F.col("text").rlike("\\p{L}"), F.lit(False)).alias("_letters")
+    return docs.select(*dict.fromkeys([*keep, "text"]), letters).mapInArrow(identify, found)
