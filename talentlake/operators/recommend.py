@@ -15,6 +15,9 @@ are summed per ``(user, candidate)`` and a per-user top-k window keeps ``k``
 rows. Users are dealt over the tasks first, so that with a pair mart small enough
 to broadcast their many candidates are summed and ranked where they arise and
 never shuffled.
+
+Advice comes in no order: to sort it, Spark would work all of it out twice, first
+to find where to cut.
 """
 
 from __future__ import annotations
@@ -82,7 +85,7 @@ def skill_gaps(profiles: DataFrame, frequency: DataFrame, k: int = 5) -> DataFra
         F.row_number().over(Window.orderBy(F.col("vacancy_count").desc(), F.col("skill"))).cast("int").alias("_rank"),
     )
     ranked = _maybe_broadcast(ranked, keep)
-    return _ranked_gaps(users, ranked, [], k).orderBy("user_id", "rank")
+    return _ranked_gaps(users, ranked, [], k)
 
 
 def level_skill_gaps(profiles: DataFrame, by_experience: DataFrame, k: int = 5) -> DataFrame:
@@ -101,7 +104,7 @@ def level_skill_gaps(profiles: DataFrame, by_experience: DataFrame, k: int = 5)
         .where(F.col("_rank") <= keep)
         .select(F.col("experience_name").alias("_level"), "skill", "vacancy_count", "_rank")
     )
-    return _ranked_gaps(users, ranked, ["_level"], k).orderBy("user_id", "rank")
+    return _ranked_gaps(users, ranked, ["_level"], k)
 
 
 def next_skills(profiles: DataFrame, combinations: DataFrame, k: int = 5) -> DataFrame:
@@ -126,7 +129,7 @@ def next_skills(profiles: DataFrame, combinations: DataFrame, k: int = 5) -> Dat
     )
     window = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("skill"))
     top = unknown.where(F.col("score") > 0).withColumn("rank", F.row_number().over(window).cast("int"))
-    return top.where(F.col("rank") <= k).select("user_id", "rank", "skill", "score").orderBy("user_id", "rank")
+    return top.where(F.col("rank") <= k).select("user_id", "rank", "skill", "score")
 
 
 def all_advice(gaps: DataFrame, level_gaps: DataFrame, nexts: DataFrame) -> DataFrame:

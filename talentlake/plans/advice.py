@@ -18,19 +18,19 @@ K = 5
 def skill_gaps(spark: SparkSession, folder: str, k: int = K) -> DataFrame:
     """For every user, the ``k`` most demanded skills they do not know."""
     inputs = Inputs(spark, folder)
-    return R.skill_gaps(inputs.profiles, M.skill_frequency(inputs.tagged()), k)
+    return R.skill_gaps(inputs.profiles, M.skill_frequency(inputs.tagged()), k).orderBy("user_id", "rank")
 
 
 def level_skill_gaps(spark: SparkSession, folder: str, k: int = K) -> DataFrame:
     """For every user, the ``k`` most demanded unknown skills at the target level."""
     inputs = Inputs(spark, folder)
-    return R.level_skill_gaps(inputs.profiles, M.skill_by_experience(inputs.tagged()), k)
+    return R.level_skill_gaps(inputs.profiles, M.skill_by_experience(inputs.tagged()), k).orderBy("user_id", "rank")
 
 
 def next_skills(spark: SparkSession, folder: str, k: int = K) -> DataFrame:
     """For every user, the ``k`` unknown skills co-occurring most with known ones."""
     inputs = Inputs(spark, folder)
-    return R.next_skills(inputs.profiles, M.skill_combinations(inputs.tagged()), k)
+    return R.next_skills(inputs.profiles, M.skill_combinations(inputs.tagged()), k).orderBy("user_id", "rank")
 
 
 def _advice(spark: SparkSession, folder: str, k: int) -> tuple[DataFrame, Inputs, tuple[DataFrame, DataFrame, DataFrame]]:

@@ -129,6 +129,15 @@ def test_next_skills_shuffle_no_candidates(spark):
     assert [tuple(r) for r in advised.collect()] == [(1, 1, "c", 5), (1, 2, "d", 4)]
 
 
+def test_all_advice_is_worked_out_once(spark):
+    profiles = spark.createDataFrame([(1, ["a"], "x")], "user_id long, skills array<string>, target_level string")
+    frequency = spark.createDataFrame([("a", 9), ("b", 4)], "skill string, vacancy_count long")
+    levels = spark.createDataFrame([("x", "c", 3)], "experience_name string, skill string, vacancy_count long")
+    pairs = spark.createDataFrame([("a", "b", 2)], "skill_a string, skill_b string, co_occurrence_count long")
+    advice = R.all_advice(R.skill_gaps(profiles, frequency), R.level_skill_gaps(profiles, levels), R.next_skills(profiles, pairs))
+    assert "rangepartitioning" not in advice._jdf.queryExecution().executedPlan().toString()  # for which Spark samples all rows first
+    assert {tuple(r) for r in advice.collect()} == {(1, "gap", 1, "b", 4), (1, "level_gap", 1, "c", 3), (1, "next", 1, "b", 2)}
+
 
 def test_demand_history_tags_each_version_once(spark, sf_small):
     plan = history_jobs.skill_demand_history(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
